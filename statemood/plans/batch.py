@@ -9,6 +9,7 @@ from statemood.catalog import Tables
 from statemood.functions import messages as msg
 from statemood.operators import geo
 from statemood.plans.backfill import backfill_messages
+from statemood.plans import sql_fragments as sq
 from statemood.plans.ingest import new_archive_rows
 from statemood.plans.scoring import ROW_KEY, scorer_for, with_row_key
 
@@ -53,3 +54,30 @@ def stamp_time(spark: SparkSession, folder: str, clock=None) -> DataFrame:
     records = Tables(spark, folder).topic_messages
     return records.select("topic", "partition", "offset",
                           msg.stamp_time(clock).alias("timestamp"))
+
+
+# Reference SQL (DuckDB, tables registered as views) restating the jobs above.
+INGEST_ROWS_SQL = "WITH" + sq.INGEST_ROWS_CTES + " SELECT * FROM ingest_rows"
+
+NEW_POST_STATE_SENTIMENT_SQL = "WITH" + sq.INGEST_ROWS_CTES + f""",
+located AS (SELECT * FROM (SELECT r.name, r.tweet_id, r.tweet, {sq.RESOLVED_STATE_COLS}
+                           FROM ingest_rows r {sq.RESOLVE_STATE}
+                           WHERE r.country = 'United States' AND r.tweet IS NOT NULL)
+            WHERE state IS NOT NULL),
+docs AS (SELECT {{'n': name, 't': tweet_id}} AS k, tweet AS txt FROM located),
+{sq.scoring_ctes('docs')}
+SELECT l.name, l.tweet_id, l.state, l.state_code, s.sentiment
+FROM located l JOIN scored_final s ON s.k = {{'n': l.name, 't': l.tweet_id}}"""
+
+BACKFILL_MESSAGES_CTE = """
+backfill AS (
+  SELECT 'posts.' || nullif(regexp_extract(file_name, 'hashtag_([^_/]+)_', 1), '') AS topic,
+         nullif(tweet, '') AS tweet, state, nullif(state_code, '') AS state_code
+  FROM history_csv WHERE state IN (SELECT state FROM us_states))"""
+
+CSV_SCORES_SQL = "WITH" + BACKFILL_MESSAGES_CTE + f""",
+keyed AS (SELECT row_number() OVER () AS k, * FROM backfill WHERE tweet IS NOT NULL),
+docs AS (SELECT k, tweet AS txt FROM keyed),
+{sq.scoring_ctes('docs')}
+SELECT b.state, b.state_code, s.sentiment, substr(b.topic, 7) AS name
+FROM keyed b JOIN scored_final s USING (k)"""

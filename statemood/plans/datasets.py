@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statemood.catalog import Tables
 from statemood.operators import posts, registry
+from statemood.plans import sql_fragments as sq
 
 
 def catalog_of(t: Tables) -> DataFrame:
@@ -77,3 +78,60 @@ def cross_subject_posts(spark: SparkSession, folder: str) -> DataFrame:
 def archive_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Posts archived more than once for the same subject."""
     return posts.archive_duplicates(Tables(spark, folder).tweet_archive)
+
+
+# Reference SQL (DuckDB, tables registered as views) restating the jobs above.
+REGISTRY_STATE_SQL = "WITH" + sq.CATALOG_CTES + """
+SELECT dataset_id, name, status, first_seq, rows FROM cat_reg"""
+
+PENDING_DATASETS_SQL = "WITH" + sq.CATALOG_CTES + """
+SELECT dataset_id, name, first_seq FROM cat_reg WHERE status = 0"""
+
+NEW_REGISTRATIONS_SQL = "WITH" + sq.CATALOG_CTES + """
+SELECT dataset_id, name, 0 AS status, first_listed_at FROM catalog
+WHERE listed AND NOT registered"""
+
+DONE_ROWS_SQL = "WITH" + sq.CATALOG_CTES + """
+SELECT dataset_id, name, 1 AS status FROM catalog WHERE pending AND first_ok IS NOT NULL"""
+
+REGISTRY_AFTER_INGEST_SQL = "WITH" + sq.CATALOG_CTES + """
+SELECT dataset_id, name, CASE WHEN status = 1 OR first_ok IS NOT NULL THEN 1 ELSE 0 END AS status
+FROM catalog"""
+
+FLAT_POSTS_SQL = """
+SELECT DISTINCT ON (dataset_id, pos) dataset_id, pos, id AS tweet_id,
+       "createdAt" AS created_at_text, text AS tweet, "likeCount" AS likes,
+       "retweetCount" AS retweet_count, struct_extract(author, 'id') AS user_id,
+       struct_extract(author, 'userName') AS user_name,
+       struct_extract(author, 'name') AS user_screen_name,
+       struct_extract(author, 'description') AS user_description,
+       struct_extract(author, 'createdAt') AS user_join_text,
+       struct_extract(author, 'followers') AS user_followers_count,
+       struct_extract(author, 'location') AS user_location
+FROM tweet_items"""
+
+MISSING_ID_ITEMS_SQL = """
+SELECT DISTINCT dataset_id, pos, 'missing_id' AS reason FROM tweet_items
+WHERE id IS NULL OR id = ''"""
+
+_FIRST_SEEN_CTES = "WITH" + sq.CATALOG_CTES + """,
+fs_ranked AS (
+  SELECT c.name, i.id AS tweet_id, i.dataset_id, i.pos, i."likeCount" AS likes,
+         row_number() OVER (PARTITION BY c.name, i.id ORDER BY c.first_ok, i.dataset_id, i.pos) AS rn
+  FROM tweet_items i JOIN catalog c USING (dataset_id)
+  WHERE i.id IS NOT NULL AND i.id <> '' AND c.first_ok IS NOT NULL AND c.name IS NOT NULL),
+first_seen AS (SELECT name, tweet_id, dataset_id, pos, likes FROM fs_ranked WHERE rn = 1)"""
+
+FIRST_SEEN_SQL = _FIRST_SEEN_CTES + " SELECT * FROM first_seen"
+
+NOT_ARCHIVED_SQL = _FIRST_SEEN_CTES + """
+SELECT * FROM first_seen f WHERE NOT EXISTS (
+  SELECT 1 FROM tweet_archive a WHERE a.name = f.name AND a.tweet_id = f.tweet_id)"""
+
+MULTI_SUBJECT_POSTS_SQL = _FIRST_SEEN_CTES + """
+SELECT tweet_id, CAST(count(DISTINCT name) AS INTEGER) AS subjects FROM first_seen
+GROUP BY tweet_id HAVING count(DISTINCT name) >= 2"""
+
+ARCHIVED_TWICE_SQL = """
+SELECT name, tweet_id, count(*) AS copies, min(id) AS first_id FROM tweet_archive
+WHERE tweet_id IS NOT NULL GROUP BY name, tweet_id HAVING count(*) >= 2"""

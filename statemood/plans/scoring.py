@@ -19,6 +19,7 @@ from statemood.operators import geo
 from statemood.operators.features import (FIXED_TEST_ENSEMBLE, StumpEnsemble,
                                           ensemble_scores, fit_vocabulary, term_weights)
 from statemood.operators.posts import distinct_items
+from statemood.plans import sql_fragments as sq
 
 ROW_KEY = "_row_key"
 
@@ -192,3 +193,41 @@ def summarise_scores(scores: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.sum("sentiment").cast("bigint").alias("positive"))
     return agg.withColumn("positive_share", F.col("positive") / F.col("messages"))
+
+
+# Reference SQL (DuckDB, tables registered as views) restating the jobs above.
+_ARCHIVE_DOCS = "docs AS (SELECT id AS k, tweet AS txt FROM tweet_archive WHERE tweet IS NOT NULL)"
+
+VOCABULARY_SQL = ("WITH docs AS (SELECT 1 AS k, '' AS txt WHERE false), "
+                  + sq.scoring_ctes("docs") + " SELECT term, df, idf FROM vocab")
+
+ARCHIVE_TERM_WEIGHTS_SQL = f"WITH {_ARCHIVE_DOCS}, " + sq.scoring_ctes("docs") + """
+SELECT k AS id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY k)) AS weight FROM sc_tf"""
+
+ARCHIVE_MARGINS_SQL = f"WITH {_ARCHIVE_DOCS}, " + sq.scoring_ctes("docs") + """
+SELECT k AS id, margin, sentiment FROM scored_final"""
+
+ITEM_SENTIMENT_SQL = ("WITH docs AS (SELECT DISTINCT ON (dataset_id, pos) "
+                      "{'d': dataset_id, 'p': pos} AS k, text AS txt FROM tweet_items "
+                      "WHERE text IS NOT NULL), " + sq.scoring_ctes("docs") + """
+SELECT k.d AS dataset_id, k.p AS pos, sentiment FROM scored_final""")
+
+ARCHIVE_RESCORED_SQL = ("WITH docs AS (SELECT id AS k, tweet AS txt FROM tweet_archive), "
+                        + sq.scoring_ctes("docs") + f""",
+located AS (SELECT r.id, r.name, r.tweet_id, r.country, r.created_at, {sq.RESOLVED_STATE_COLS}
+            FROM tweet_archive r {sq.RESOLVE_STATE}),
+rescored AS (
+  SELECT l.id, l.name, l.tweet_id, s.sentiment, l.created_at,
+         CASE WHEN l.country = 'United States' THEN l.state END AS state,
+         CASE WHEN l.country = 'United States' THEN l.state_code END AS state_code
+  FROM located l LEFT JOIN scored_final s ON s.k = l.id)""")
+
+RESCORED_ARCHIVE_SQL = ARCHIVE_RESCORED_SQL + """
+SELECT id, name, tweet_id, sentiment, state, state_code FROM rescored"""
+
+DAILY_STATE_SENTIMENT_SQL = ARCHIVE_RESCORED_SQL + """,
+firsts AS (SELECT *, row_number() OVER (PARTITION BY name, tweet_id ORDER BY id) AS rn
+           FROM rescored WHERE state IS NOT NULL AND sentiment IS NOT NULL)
+SELECT name, CAST(created_at AS DATE) AS day, state, count(*) AS posts,
+       CAST(sum(sentiment) AS BIGINT) AS positive
+FROM firsts WHERE rn = 1 AND created_at IS NOT NULL GROUP BY ALL"""

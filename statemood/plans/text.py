@@ -9,6 +9,7 @@ from statemood.functions import text as tx
 from statemood.operators.lemmas import lemma_table
 from statemood.operators.posts import distinct_items
 from statemood.operators.textprep import normalize_texts, token_positions
+from statemood.plans import sql_fragments as sq
 
 
 def _per_item(spark: SparkSession, folder: str, fn) -> DataFrame:
@@ -65,3 +66,31 @@ def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
     items = distinct_items(t.tweet_items)
     return normalize_texts(items, ["dataset_id", "pos"], "text",
                            t.noun_lexicon, t.noun_exceptions)
+
+
+# Reference SQL (DuckDB, tables registered as views) restating the jobs above.
+_ITEMS = "(SELECT DISTINCT ON (dataset_id, pos) dataset_id, pos, text FROM tweet_items)"
+
+LOWERCASE_SQL = f"SELECT dataset_id, pos, {sq.lower('text')} AS out FROM {_ITEMS}"
+MASK_URLS_SQL = f"SELECT dataset_id, pos, {sq.mask_urls('text')} AS out FROM {_ITEMS}"
+REPLACE_EMOTICONS_SQL = (f"SELECT dataset_id, pos, {sq.replace_emoticons('text')} AS out "
+                         f"FROM {_ITEMS}")
+MASK_MENTIONS_SQL = f"SELECT dataset_id, pos, {sq.mask_mentions('text')} AS out FROM {_ITEMS}"
+STRIP_SYMBOLS_SQL = f"SELECT dataset_id, pos, {sq.strip_symbols('text')} AS out FROM {_ITEMS}"
+WORDS_SQL = f"SELECT dataset_id, pos, {sq.tokens('text')} AS tokens FROM {_ITEMS}"
+
+_ITEM_DOCS = ("docs AS (SELECT DISTINCT ON (dataset_id, pos) {'d': dataset_id, 'p': pos} AS k, "
+              "text AS txt FROM tweet_items)")
+
+TOKEN_LEMMAS_SQL = f"""
+WITH {_ITEM_DOCS}, {sq.token_rows('docs', 'toks')}, {sq.lemma_ctes('toks')}
+SELECT t.token, coalesce(l.lemma, t.token) AS lemma
+FROM lx_tokens t LEFT JOIN lemmas l USING (token)"""
+
+NORMALIZED_TEXT_SQL = f"""
+WITH {_ITEM_DOCS}, {sq.token_rows('docs', 'toks')}, {sq.lemma_ctes('toks')},
+joined AS (SELECT k, string_agg(coalesce(l.lemma, t.token), ' ' ORDER BY i) AS out
+           FROM toks t LEFT JOIN lemmas l USING (token) GROUP BY k)
+SELECT d.k.d AS dataset_id, d.k.p AS pos,
+       CASE WHEN d.txt IS NOT NULL THEN coalesce(j.out, '') END AS out
+FROM docs d LEFT JOIN joined j USING (k)"""

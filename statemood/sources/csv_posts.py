@@ -21,7 +21,8 @@ POSITIONAL_SCHEMA = T.StructType(
     [T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
 
 CSV_OPTIONS = {"header": "false", "multiLine": "true", "quote": '"', "escape": '"',
-               "mode": "PERMISSIVE"}
+               "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_reader(spark: SparkSession, stream: bool = False):

@@ -64,7 +64,7 @@ def read_dataset_items(spark: SparkSession, path: str, wanted: DataFrame | None
     ``wanted`` (a ``dataset_id`` column) limits the read to those datasets:
     by file name before reading when the list is small, else by a semi join.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         "value", F.col("_metadata.file_name").alias("_file"))
     files = files.withColumn("dataset_id", dataset_file_id("_file"))
     if wanted is not None:
