@@ -9,6 +9,12 @@ Lemmas are computed once per *distinct* token, never per occurrence: the
 candidate rows of the distinct tokens are semi-joined to the lexicon (a fixed
 dimension table that Spark broadcasts under its size threshold) and reduced
 with a partial ``min_by`` aggregate.
+
+A token can only change if one of its candidates is a lexicon entry, so the
+tokens that change are found from the lexicon alone, by running each suffix
+rule backwards over the lexicon and adding the exception forms
+(``lexicon_forms``). Their lemma table is bounded by the lexicon, not by the
+posts, so posts are read once and probe it with a (broadcast) hash join.
 """
 
 from __future__ import annotations
@@ -32,6 +38,31 @@ def rule_candidates(token: Column) -> Column:
     return F.filter(F.array(*forms), lambda c: c.isNotNull())
 
 
+def lexicon_forms(lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Every token that some suffix rule or exception maps onto a lexicon entry.
+
+    A rule (old -> new) turns token t into c = t[:-len(old)] + new, so t can
+    reach entry c only when c ends with ``new`` and t = c[:-len(new)] + old.
+    """
+    lemma = F.col("lemma")
+    forms = [F.when(lemma.endswith(new) & (F.length(lemma) >= len(new)),
+                    F.concat(lemma.substr(F.lit(1), F.length(lemma) - F.lit(len(new))),
+                             F.lit(old)))
+             for old, new in SUFFIX_RULES]
+    from_rules = lexicon.select(F.explode(F.array(*forms)).alias("token")).where(
+        F.col("token").isNotNull())
+    return from_rules.unionByName(exceptions.select(F.col("form").alias("token"))).distinct()
+
+
+def lexicon_lemma_map(lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """(token, lemma) for every token whose candidates reach the lexicon.
+
+    Bounded by the lexicon (at most one row per entry and rule, plus the
+    exception forms); any token not in it keeps itself as its lemma.
+    """
+    return lexicon_lemmas(lexicon_forms(lexicon, exceptions), lexicon, exceptions)
+
+
 def lexicon_lemmas(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
     """(token, lemma) for the distinct tokens that have a candidate in the lexicon.
 
@@ -54,6 +85,6 @@ def lexicon_lemmas(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFrame)
 def lemma_table(tokens: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
     """(token, lemma) for every distinct token of ``tokens``."""
     distinct = tokens.select("token").where(F.col("token").isNotNull()).distinct()
-    found = lexicon_lemmas(distinct, lexicon, exceptions)
+    found = lexicon_lemma_map(lexicon, exceptions)
     return distinct.join(found, "token", "left").select(
         "token", F.coalesce("lemma", "token").alias("lemma"))

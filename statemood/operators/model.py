@@ -32,9 +32,9 @@ class ModelSettings:
     """Fixed training settings; equal inputs give equal models."""
     vocab_size: int = 2000
     min_df: int = 2
-    max_iter: int = 40
-    max_depth: int = 4
-    step_size: float = 0.2
+    max_iter: int = 20
+    max_depth: int = 3
+    step_size: float = 0.3
     seed: int = 17
 
 

@@ -2,8 +2,9 @@
 
 Cleaning and tokenising are per-row expressions. Lemmatising needs the
 lexicon, so token occurrences are exploded with their position, joined to
-the distinct-token lemma table, and regrouped by post when a post-level
-result (normalised text, term array) is needed. ``posexplode_outer`` keeps
+the lemma map derived from the lexicon (bounded by the lexicon, so posts are
+read once), and regrouped by post when a post-level result (normalised text,
+term array) is needed. ``posexplode_outer`` keeps
 posts without tokens, so every post yields a result.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statemood.functions.text import tokenize
-from statemood.operators.lemmas import lexicon_lemmas
+from statemood.operators.lemmas import lexicon_lemma_map
 
 TOKEN_INDEX = "token_index"
 
@@ -33,7 +34,7 @@ def lemma_positions(df: DataFrame, keys: list[str], text_col: str, lexicon: Data
                     exceptions: DataFrame) -> DataFrame:
     """Token occurrences with their lemma: keys, has_text, token_index, lemma."""
     positions = token_positions(df, keys, text_col)
-    lemmas = lexicon_lemmas(positions, lexicon, exceptions)
+    lemmas = lexicon_lemma_map(lexicon, exceptions)
     joined = positions.join(lemmas, "token", "left")
     return joined.select(*keys, "has_text", TOKEN_INDEX,
                          F.coalesce("lemma", "token").alias("lemma"))

@@ -8,7 +8,7 @@ transform, used unchanged by batch jobs and by each streaming micro-batch.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,16 @@ class TextScorer:
         vocab = fit_vocabulary(labelled, "post_id", "tweet", lexicon, exceptions)
         return cls(lexicon, exceptions, vocab, ensemble)
 
+    def saved(self, path: str) -> "TextScorer":
+        """This scorer with its vocabulary written to ``path`` and read from there.
+
+        A long-running stream scores many micro-batches; a saved vocabulary is
+        fitted once instead of once per batch.
+        """
+        self.vocabulary.write.mode("overwrite").parquet(path)
+        spark = self.vocabulary.sparkSession
+        return replace(self, vocabulary=spark.read.parquet(path))
+
     def score(self, df: DataFrame, keys: list[str], text_col: str,
               carry: list[str] | None = None) -> DataFrame:
         """``keys`` + ``carry`` + margin + sentiment (null margin/sentiment when text is null).
