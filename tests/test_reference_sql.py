@@ -2,7 +2,7 @@
 
 import pytest
 
-from statemood.plans import batch, datasets, geography, scoring, text
+from statemood.plans import batch, datasets, geography, quality, scoring, text
 from sqlcheck import diff
 
 CASES = [
@@ -42,6 +42,8 @@ CASES = [
     (scoring.daily_state_sentiment, scoring.DAILY_STATE_SENTIMENT_SQL),
     (batch.state_sentiment_batch, batch.NEW_POST_STATE_SENTIMENT_SQL),
     (batch.csv_to_scores, batch.CSV_SCORES_SQL),
+    (quality.unresolved_locations, quality.UNRESOLVED_LOCATIONS_SQL),
+    (quality.redelivered_messages, quality.REDELIVERED_MESSAGES_SQL),
 ]
 
 
