@@ -28,45 +28,55 @@ def has_post_id(id_col: str = "id") -> Column:
     return F.col(id_col).isNotNull() & (F.col(id_col) != "")
 
 
-def distinct_items(items: DataFrame) -> DataFrame:
-    """One row per (dataset_id, pos); repeated landings of a dataset are copies."""
-    return items.dropDuplicates(["dataset_id", "pos"])
+def distinct_items(items: DataFrame, columns: list | None = None) -> DataFrame:
+    """One row per (dataset_id, pos), keeping ``columns`` (default: all).
+
+    Rows that share (dataset_id, pos) are identical copies (a dataset landed
+    twice), so a hash-based ``distinct`` over just the needed columns removes
+    them: the scan reads only those columns, and duplicates combine map-side.
+    """
+    rest = columns if columns is not None else [
+        c for c in items.columns if c not in ("dataset_id", "pos")]
+    return items.select("dataset_id", "pos", *rest).distinct()
 
 
 def flatten_posts(items: DataFrame) -> DataFrame:
     """Distinct raw items with post and author fields extracted and renamed."""
-    return distinct_items(items).select("dataset_id", "pos", *flat_columns())
+    return distinct_items(items, flat_columns())
 
 
 def quarantined_items(items: DataFrame) -> DataFrame:
     """Distinct raw items that cannot be archived because they carry no post id."""
-    bad = items.where(~has_post_id()).select("dataset_id", "pos").distinct()
+    bad = distinct_items(items.where(~has_post_id()), [])
     return bad.select("dataset_id", "pos", F.lit("missing_id").alias("reason"))
 
 
 def local_times(items: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Distinct raw items with post and author dates as local wall-clock time."""
-    return distinct_items(items).select(
-        "dataset_id", "pos",
-        to_local_time("createdAt", zone).alias("created_local"),
-        to_local_time("author.createdAt", zone).alias("join_local"))
+    dates = distinct_items(items, ["createdAt", F.col("author.createdAt").alias("joined")])
+    return dates.select("dataset_id", "pos",
+                        to_local_time("createdAt", zone).alias("created_local"),
+                        to_local_time("joined", zone).alias("join_local"))
 
 
-def first_seen_posts(items: DataFrame, datasets: DataFrame) -> DataFrame:
+def first_seen_posts(items: DataFrame, datasets: DataFrame,
+                     payload: list[str] | None = None) -> DataFrame:
     """The first occurrence of each post id per subject.
 
     ``datasets`` gives (dataset_id, name, first_ok_at) for the datasets to read;
     items are ordered by their dataset's first successful fetch, then dataset
-    id, then position. Output: name, tweet_id, dataset_id, pos and ``item``,
-    the whole raw item struct of the kept occurrence.
+    id, then position. Output: name, tweet_id, dataset_id, pos and ``item``, a
+    struct of the kept occurrence's ``payload`` columns (default: all), so a
+    job carries through the shuffle only the fields it uses.
 
     ``min_by`` is a partial aggregate: each task keeps one candidate per key
     before the shuffle, so a post re-scraped many times costs one row per task.
     """
-    raw_cols = [c for c in items.columns]
+    raw_cols = list(payload) if payload is not None else [
+        c for c in items.columns if c not in ("dataset_id", "pos")]
     keyed = items.where(has_post_id()).join(datasets, "dataset_id", "inner")
     order = F.struct("first_ok_at", "dataset_id", "pos")
-    payload = F.struct(*[F.col(c) for c in raw_cols])
+    payload = F.struct("dataset_id", "pos", *[F.col(c) for c in raw_cols])
     firsts = keyed.groupBy("name", F.col("id").alias("tweet_id")).agg(
         F.min_by(payload, order).alias("item"))
     return firsts.select("name", "tweet_id", F.col("item.dataset_id").alias("dataset_id"),

@@ -49,15 +49,15 @@ def quarantine_bad_items(spark: SparkSession, folder: str) -> DataFrame:
     return posts.quarantined_items(Tables(spark, folder).tweet_items)
 
 
-def first_seen(t: Tables) -> DataFrame:
+def first_seen(t: Tables, payload: list[str] | None = None) -> DataFrame:
     """First occurrence per (subject, post id) across successfully fetched datasets."""
     fetched = registry.fetched_datasets(catalog_of(t))
-    return posts.first_seen_posts(t.tweet_items, fetched)
+    return posts.first_seen_posts(t.tweet_items, fetched, payload)
 
 
 def dedup_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """The first occurrence of each post id per subject."""
-    firsts = first_seen(Tables(spark, folder))
+    firsts = first_seen(Tables(spark, folder), ["likeCount"])
     return firsts.select("name", "tweet_id", "dataset_id", "pos",
                          F.col("item.likeCount").alias("likes"))
 
@@ -65,14 +65,14 @@ def dedup_first_seen(spark: SparkSession, folder: str) -> DataFrame:
 def new_posts(spark: SparkSession, folder: str) -> DataFrame:
     """First-seen posts not yet archived for their subject."""
     t = Tables(spark, folder)
-    firsts = first_seen(t).select("name", "tweet_id", "dataset_id", "pos",
-                                  F.col("item.likeCount").alias("likes"))
+    firsts = first_seen(t, ["likeCount"]).select("name", "tweet_id", "dataset_id", "pos",
+                                                 F.col("item.likeCount").alias("likes"))
     return posts.not_archived(firsts, t.tweet_archive)
 
 
 def cross_subject_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Post ids scraped for more than one subject."""
-    return posts.cross_subject_posts(first_seen(Tables(spark, folder)))
+    return posts.cross_subject_posts(first_seen(Tables(spark, folder), []))
 
 
 def archive_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,7 @@ def parse_address(spark: SparkSession, folder: str) -> DataFrame:
 def geocode_join(spark: SparkSession, folder: str) -> DataFrame:
     """Coordinates and address parts for each raw post's author location."""
     t = Tables(spark, folder)
-    items = posts.distinct_items(t.tweet_items).select(
-        "dataset_id", "pos", F.col("author.location").alias("user_location"))
+    items = posts.distinct_items(t.tweet_items, [F.col("author.location").alias("user_location")])
     return geo.geocode(items, geo.top_geocode_hits(t.geo_hits))
 
 

@@ -95,7 +95,7 @@ def predict_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Sentiment of each raw post with text."""
     t = Tables(spark, folder)
-    items = distinct_items(t.tweet_items).where(F.col("text").isNotNull())
+    items = distinct_items(t.tweet_items.where(F.col("text").isNotNull()), ["text"])
     return scorer_for(t).score(items, ["dataset_id", "pos"], "text").select(
         "dataset_id", "pos", "sentiment")
 

@@ -13,7 +13,7 @@ from statemood.plans import sql_fragments as sq
 
 
 def _per_item(spark: SparkSession, folder: str, fn) -> DataFrame:
-    items = distinct_items(Tables(spark, folder).tweet_items)
+    items = distinct_items(Tables(spark, folder).tweet_items, ["text"])
     return items.select("dataset_id", "pos", fn("text").alias("out"))
 
 
@@ -49,7 +49,7 @@ def squeeze_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """The words of each raw post after all cleaning steps."""
-    items = distinct_items(Tables(spark, folder).tweet_items)
+    items = distinct_items(Tables(spark, folder).tweet_items, ["text"])
     return items.select("dataset_id", "pos", tx.tokenize("text").alias("tokens"))
 
 
@@ -63,7 +63,7 @@ def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw post's text cleaned, tokenised, lemmatised and rejoined."""
     t = Tables(spark, folder)
-    items = distinct_items(t.tweet_items)
+    items = distinct_items(t.tweet_items, ["text"])
     return normalize_texts(items, ["dataset_id", "pos"], "text",
                            t.noun_lexicon, t.noun_exceptions)
 
