@@ -39,16 +39,20 @@ def fit_vocabulary(docs: DataFrame, key: str, text_col: str, lexicon: DataFrame,
 
 def _counted_terms(df: DataFrame, keys: list[str], text_col: str, vocabulary: DataFrame,
                    lexicon: DataFrame, exceptions: DataFrame, keep_empty: bool) -> DataFrame:
-    """Per (post, term): tf and idf, after one repartition on the post key."""
-    terms = term_positions(df, keys, text_col, lexicon, exceptions)
+    """Per (post, term): tf and idf, after one repartition on the post key.
+
+    Post rows are repartitioned by key before their tokens are exploded: they
+    are more compact than token rows, and when the input is already
+    partitioned by the key Spark drops the repartition as redundant.
+    """
+    terms = term_positions(df.repartition(*keys), keys, text_col, lexicon, exceptions)
     vocab = vocabulary.select("term", "idf")
     if keep_empty:
         joined = terms.join(vocab, "term", "left")
         joined = joined.withColumn("term", F.when(F.col("idf").isNotNull(), F.col("term")))
     else:
         joined = terms.join(vocab, "term", "inner")
-    return (joined.repartition(*keys)
-            .groupBy(*keys, "term")
+    return (joined.groupBy(*keys, "term")
             .agg(F.count("term").alias("tf"), F.max("idf").alias("idf"),
                  F.max("has_text").alias("has_text")))
 

@@ -33,11 +33,12 @@ def distinct_items(items: DataFrame, columns: list | None = None) -> DataFrame:
 
     Rows that share (dataset_id, pos) are identical copies (a dataset landed
     twice), so a hash-based ``distinct`` over just the needed columns removes
-    them: the scan reads only those columns, and duplicates combine map-side.
+    them, and the scan reads only those columns. Rows are hash-partitioned by
+    (dataset_id, pos) first, so later per-item aggregations reuse the layout.
     """
     rest = columns if columns is not None else [
         c for c in items.columns if c not in ("dataset_id", "pos")]
-    return items.select("dataset_id", "pos", *rest).distinct()
+    return items.select("dataset_id", "pos", *rest).repartition("dataset_id", "pos").distinct()
 
 
 def flatten_posts(items: DataFrame) -> DataFrame:
