@@ -109,10 +109,16 @@ def strip_whitespace(c: Column | str) -> Column:
         _col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
 
 
-def remove_stopwords(tokens: Column | str, stopwords: list[str]) -> Column:
-    """Drop stop words from a token array, keeping order and repeats.
+def english_stopwords() -> list[str]:
+    """Spark ML's default English stop-word list (needs an active session)."""
+    from pyspark.ml.feature import StopWordsRemover
+    return StopWordsRemover.loadDefaultStopWords("english")
 
-    Off by default in scoring: the reference model was trained without it.
+
+def remove_stopwords(tokens: Column | str, stopwords: list[str] | None = None) -> Column:
+    """Drop stop words (exact, case-sensitive) from a token array, keeping order and repeats.
+
+    Scoring does not call it: the sentiment features keep every word.
     """
-    words = list(stopwords)
+    words = list(stopwords) if stopwords is not None else english_stopwords()
     return F.filter(_col(tokens), lambda w: ~w.isin(words))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -73,17 +74,22 @@ def fit_save_load_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_sentiment_model(spark: SparkSession, folder: str,
-                             settings: m.ModelSettings = m.ModelSettings()) -> DataFrame:
+                             settings: m.ModelSettings = m.ModelSettings(),
+                             parallelism: int = FOLDS) -> DataFrame:
     """Five-fold cross-validated accuracy against each fold's majority share.
 
     Each fold is predicted by a model (vocabulary included) fitted on the
-    other four; fits run one after another, each a distributed Spark job.
+    other four. Up to ``parallelism`` fits are submitted at once, as Spark ML's
+    cross-validator does; each fit is itself a set of distributed jobs.
     """
     t = Tables(spark, folder)
     rows = labelled_rows(t)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        models = list(pool.map(
+            lambda fold: fit_model(t, rows.where(F.col("fold") != fold), settings),
+            range(FOLDS)))
     per_fold = []
-    for fold in range(FOLDS):
-        model = fit_model(t, rows.where(F.col("fold") != fold), settings)
+    for fold, model in enumerate(models):
         test = rows.where(F.col("fold") == fold)
         preds = m.predict_sentiment(model, test, "post_id", "tweet",
                                     t.noun_lexicon, t.noun_exceptions)

@@ -174,3 +174,27 @@ def test_stamp_time_is_utc_text_whatever_the_session_zone(spark, zone):
         assert v.first()["t"] == "2024-03-01 12:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_remove_stopwords_keeps_order_and_repeats(spark):
+    df = spark.createDataFrame([(["the", "good", "day", "the", "good"],), (None,)], "t array<string>")
+    rows = df.select(tx.remove_stopwords("t", ["the", "day"]).alias("k"),
+                     tx.remove_stopwords("t").alias("d")).collect()
+    assert rows[0]["k"] == ["good", "good"]
+    assert rows[0]["d"] == ["good", "day", "good"]
+    assert rows[1]["k"] is None
+
+
+def test_state_preference(spark):
+    from statemood.operators.geo import resolve_state
+    states = spark.createDataFrame([("Washington", "WA"), ("Indiana", "IN"),
+                                    ("Pennsylvania", "PA")], "state string, state_code string")
+    rows = spark.createDataFrame([(1, "Washington", "District of Columbia"),
+                                  (2, "Indiana", "Pennsylvania"), (3, None, "Indiana"),
+                                  (4, "texas", "Ohio ")], "id int, state_1 string, state_2 string")
+    first = {r["id"]: (r["state"], r["state_code"]) for r in resolve_state(rows, states).collect()}
+    second = {r["id"]: (r["state"], r["state_code"])
+              for r in resolve_state(rows, states, prefer_second=True).collect()}
+    assert first == {1: ("Washington", "WA"), 2: ("Indiana", "IN"), 3: ("Indiana", "IN"),
+                     4: (None, None)}
+    assert second[2] == ("Pennsylvania", "PA") and second[1] == ("Washington", "WA")
