@@ -38,14 +38,16 @@ def fit_vocabulary(docs: DataFrame, key: str, text_col: str, lexicon: DataFrame,
 
 
 def _counted_terms(df: DataFrame, keys: list[str], text_col: str, vocabulary: DataFrame,
-                   lexicon: DataFrame, exceptions: DataFrame, keep_empty: bool) -> DataFrame:
+                   lexicon: DataFrame, exceptions: DataFrame, keep_empty: bool,
+                   lemma_map: DataFrame | None = None) -> DataFrame:
     """Per (post, term): tf and idf, after one repartition on the post key.
 
     Post rows are repartitioned by key before their tokens are exploded: they
     are more compact than token rows, and when the input is already
     partitioned by the key Spark drops the repartition as redundant.
     """
-    terms = term_positions(df.repartition(*keys), keys, text_col, lexicon, exceptions)
+    terms = term_positions(df.repartition(*keys), keys, text_col, lexicon, exceptions,
+                           lemma_map)
     vocab = vocabulary.select("term", "idf")
     if keep_empty:
         joined = terms.join(vocab, "term", "left")
@@ -97,13 +99,15 @@ FIXED_TEST_ENSEMBLE = StumpEnsemble((
 
 def ensemble_scores(df: DataFrame, keys: list[str], text_col: str, vocabulary: DataFrame,
                     lexicon: DataFrame, exceptions: DataFrame,
-                    ensemble: StumpEnsemble = FIXED_TEST_ENSEMBLE) -> DataFrame:
+                    ensemble: StumpEnsemble = FIXED_TEST_ENSEMBLE,
+                    lemma_map: DataFrame | None = None) -> DataFrame:
     """Margin and 0/1 sentiment per post: keys, has_text, margin, sentiment.
 
     Every post of ``df`` gets a row; one without a known term scores the sum of
     the stumps' below-threshold values. ``keys`` must identify a post.
     """
-    counted = _counted_terms(df, keys, text_col, vocabulary, lexicon, exceptions, True)
+    counted = _counted_terms(df, keys, text_col, vocabulary, lexicon, exceptions, True,
+                             lemma_map)
     raw = F.col("tf") * F.col("idf")
     aggs = [F.max("has_text").alias("has_text"),
             F.sum(F.when(F.col("term").isNotNull(), raw * raw)).alias("_sumsq")]

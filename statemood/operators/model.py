@@ -39,9 +39,10 @@ class ModelSettings:
 
 
 def post_terms(df: DataFrame, key: str, text_col: str, lexicon: DataFrame,
-               exceptions: DataFrame) -> DataFrame:
+               exceptions: DataFrame, lemma_map: DataFrame | None = None) -> DataFrame:
     """Per post: key and its array of lower-cased lemma terms."""
-    return term_arrays(df, [key], text_col, lexicon, exceptions).select(key, "terms")
+    return term_arrays(df, [key], text_col, lexicon, exceptions,
+                       lemma_map=lemma_map).select(key, "terms")
 
 
 def fit_vocabulary_table(terms: DataFrame, settings: ModelSettings) -> DataFrame:
@@ -78,9 +79,10 @@ def fit_sentiment_model(train: DataFrame, key: str, text_col: str, label_col: st
 
 
 def predict_sentiment(model: PipelineModel, df: DataFrame, key: str, text_col: str,
-                      lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
+                      lexicon: DataFrame, exceptions: DataFrame,
+                      lemma_map: DataFrame | None = None) -> DataFrame:
     """key and prediction (1 for class 1, else 0) for each post of ``df``."""
-    terms = post_terms(df, key, text_col, lexicon, exceptions)
+    terms = post_terms(df, key, text_col, lexicon, exceptions, lemma_map)
     scored = model.transform(terms)
     return scored.select(key, F.when(F.col("prediction") == 1.0, F.lit(1))
                          .otherwise(F.lit(0)).alias("prediction"))

@@ -31,10 +31,14 @@ def token_positions(df: DataFrame, keys: list[str], text_col: str) -> DataFrame:
 
 
 def lemma_positions(df: DataFrame, keys: list[str], text_col: str, lexicon: DataFrame,
-                    exceptions: DataFrame) -> DataFrame:
-    """Token occurrences with their lemma: keys, has_text, token_index, lemma."""
+                    exceptions: DataFrame, lemma_map: DataFrame | None = None) -> DataFrame:
+    """Token occurrences with their lemma: keys, has_text, token_index, lemma.
+
+    ``lemma_map`` is a saved ``lexicon_lemma_map``; without it the map is
+    derived from ``lexicon`` and ``exceptions`` as part of the plan.
+    """
     positions = token_positions(df, keys, text_col)
-    lemmas = lexicon_lemma_map(lexicon, exceptions)
+    lemmas = lemma_map if lemma_map is not None else lexicon_lemma_map(lexicon, exceptions)
     joined = positions.join(lemmas, "token", "left")
     return joined.select(*keys, "has_text", TOKEN_INDEX,
                          F.coalesce("lemma", "token").alias("lemma"))
@@ -57,16 +61,17 @@ def normalize_texts(df: DataFrame, keys: list[str], text_col: str, lexicon: Data
 
 
 def term_positions(df: DataFrame, keys: list[str], text_col: str, lexicon: DataFrame,
-                   exceptions: DataFrame) -> DataFrame:
+                   exceptions: DataFrame, lemma_map: DataFrame | None = None) -> DataFrame:
     """Model terms per occurrence: lower-cased lemmas (keys, has_text, token_index, term)."""
-    positions = lemma_positions(df, keys, text_col, lexicon, exceptions)
+    positions = lemma_positions(df, keys, text_col, lexicon, exceptions, lemma_map)
     return positions.select(*keys, "has_text", TOKEN_INDEX, F.lower("lemma").alias("term"))
 
 
 def term_arrays(df: DataFrame, keys: list[str], text_col: str, lexicon: DataFrame,
-                exceptions: DataFrame, out_col: str = "terms") -> DataFrame:
+                exceptions: DataFrame, out_col: str = "terms",
+                lemma_map: DataFrame | None = None) -> DataFrame:
     """Per post, the array of its model terms in order (empty when none)."""
-    terms = term_positions(df, keys, text_col, lexicon, exceptions)
+    terms = term_positions(df, keys, text_col, lexicon, exceptions, lemma_map)
     entry = F.when(F.col("term").isNotNull(), F.struct(TOKEN_INDEX, "term"))
     grouped = terms.groupBy(*keys).agg(
         F.max("has_text").alias("has_text"),

@@ -29,6 +29,7 @@ class ModelScorer:
     model: PipelineModel
     lexicon: DataFrame
     exceptions: DataFrame
+    lemma_map: DataFrame | None = None
 
     def score(self, df: DataFrame, keys: list[str], text_col: str,
               carry: list[str] | None = None) -> DataFrame:
@@ -36,7 +37,7 @@ class ModelScorer:
         keyed = df.select(F.struct(*keys).alias("_key"), *keys, *carry, text_col)
         texts = keyed.where(F.col(text_col).isNotNull()).select("_key", text_col)
         preds = m.predict_sentiment(self.model, texts, "_key", text_col,
-                                    self.lexicon, self.exceptions)
+                                    self.lexicon, self.exceptions, self.lemma_map)
         out = keyed.join(preds, "_key", "left")
         return out.select(*keys, *carry, F.col("prediction").alias("sentiment"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statemood.catalog import Tables
@@ -18,6 +18,7 @@ from statemood.functions import messages as msg
 from statemood.operators import geo
 from statemood.operators.features import (FIXED_TEST_ENSEMBLE, StumpEnsemble,
                                           ensemble_scores, fit_vocabulary, term_weights)
+from statemood.operators.lemmas import lexicon_lemma_map
 from statemood.operators.posts import distinct_items
 from statemood.plans import sql_fragments as sq
 
@@ -31,6 +32,7 @@ class TextScorer:
     exceptions: DataFrame
     vocabulary: DataFrame
     ensemble: StumpEnsemble = FIXED_TEST_ENSEMBLE
+    lemma_map: DataFrame | None = None
 
     @classmethod
     def fit(cls, labelled: DataFrame, lexicon: DataFrame, exceptions: DataFrame,
@@ -39,14 +41,18 @@ class TextScorer:
         return cls(lexicon, exceptions, vocab, ensemble)
 
     def saved(self, path: str) -> "TextScorer":
-        """This scorer with its vocabulary written to ``path`` and read from there.
+        """This scorer with its vocabulary and lemma map written below ``path``.
 
-        A long-running stream scores many micro-batches; a saved vocabulary is
-        fitted once instead of once per batch.
+        A long-running stream scores many micro-batches; saved tables are
+        derived once instead of once per batch.
         """
-        self.vocabulary.write.mode("overwrite").parquet(path)
         spark = self.vocabulary.sparkSession
-        return replace(self, vocabulary=spark.read.parquet(path))
+        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        lemma_map = (self.lemma_map if self.lemma_map is not None
+                     else lexicon_lemma_map(self.lexicon, self.exceptions))
+        lemma_map.write.mode("overwrite").parquet(f"{path}/lemmas")
+        return replace(self, vocabulary=spark.read.parquet(f"{path}/vocabulary"),
+                       lemma_map=spark.read.parquet(f"{path}/lemmas"))
 
     def score(self, df: DataFrame, keys: list[str], text_col: str,
               carry: list[str] | None = None) -> DataFrame:
@@ -56,7 +62,8 @@ class TextScorer:
         """
         carry = list(carry or [])
         scored = ensemble_scores(df.select(*keys, *carry, text_col), keys + carry, text_col,
-                                 self.vocabulary, self.lexicon, self.exceptions, self.ensemble)
+                                 self.vocabulary, self.lexicon, self.exceptions, self.ensemble,
+                                 self.lemma_map)
         has = F.col("has_text")
         return scored.select(*keys, *carry,
                              F.when(has, F.col("margin")).alias("margin"),
@@ -135,6 +142,21 @@ def daily_state_sentiment(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("posts"), F.sum("sentiment").cast("bigint").alias("positive"))
 
 
+def subject_state_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per local day and US state, how the subjects compare.
+
+    For each subject with archived posts that day in that state: posts,
+    positive posts, its positive share, and its share of all subjects' posts
+    there that day. The window runs over the already aggregated rows, one
+    per subject in each (day, state), so no window partition grows with posts.
+    """
+    daily = daily_state_sentiment(spark, folder)
+    total = F.sum("posts").over(Window.partitionBy("day", "state"))
+    return daily.select("day", "state", "name", "posts", "positive",
+                        (F.col("positive") / F.col("posts")).alias("positive_share"),
+                        (F.col("posts") / total).alias("post_share"))
+
+
 def decoded_messages(topic_messages: DataFrame) -> DataFrame:
     """topic, partition, offset, value, tweet, state, state_code, reject reason."""
     d = topic_messages.select("topic", "partition", "offset", "value",
@@ -241,3 +263,8 @@ firsts AS (SELECT *, row_number() OVER (PARTITION BY name, tweet_id ORDER BY id)
 SELECT name, CAST(created_at AS DATE) AS day, state, count(*) AS posts,
        CAST(sum(sentiment) AS BIGINT) AS positive
 FROM firsts WHERE rn = 1 AND created_at IS NOT NULL GROUP BY ALL"""
+
+SUBJECT_STATE_SHARE_SQL = "WITH daily AS (" + DAILY_STATE_SENTIMENT_SQL + """)
+SELECT day, state, name, posts, positive, positive / posts AS positive_share,
+       posts / sum(posts) OVER (PARTITION BY day, state) AS post_share
+FROM daily"""

@@ -40,6 +40,7 @@ CASES = [
     (scoring.score_sentiment, scoring.ITEM_SENTIMENT_SQL),
     (scoring.rescore_archive, scoring.RESCORED_ARCHIVE_SQL),
     (scoring.daily_state_sentiment, scoring.DAILY_STATE_SENTIMENT_SQL),
+    (scoring.subject_state_share, scoring.SUBJECT_STATE_SHARE_SQL),
     (batch.state_sentiment_batch, batch.NEW_POST_STATE_SENTIMENT_SQL),
     (batch.csv_to_scores, batch.CSV_SCORES_SQL),
     (quality.unresolved_locations, quality.UNRESOLVED_LOCATIONS_SQL),
