@@ -55,18 +55,28 @@ def geocode(df: DataFrame, top_hits: DataFrame, location_col: str = "user_locati
         F.col("_geo_parts.country").alias("country"))
 
 
+# Second-level address parts that are not states and must not fall back to
+# the town name before them (prefer_second mode).
+NON_STATE_REGIONS = ("District of Columbia",)
+
+
 def resolve_state(df: DataFrame, states: DataFrame, state_1: str = "state_1",
                   state_2: str = "state_2", prefer_second: bool = False) -> DataFrame:
     """Add ``state`` and ``state_code``: state_1 if it names a state, else state_2.
 
-    Names compare exactly. ``prefer_second`` swaps the preference, which places
-    'Washington, District of Columbia' in no state instead of Washington.
+    Names compare exactly. With ``prefer_second`` state_2 is tried first, and
+    a state_2 naming a non-state region such as the District of Columbia
+    resolves to no state, so 'Washington, District of Columbia' is not placed
+    in Washington and 'Indiana, Pennsylvania' is placed in Pennsylvania.
     """
     first, second = (state_2, state_1) if prefer_second else (state_1, state_2)
     s1 = states.select(F.col("state").alias("_s1_state"), F.col("state_code").alias("_s1_code"))
     s2 = states.select(F.col("state").alias("_s2_state"), F.col("state_code").alias("_s2_code"))
+    fallback = F.col(second) == F.col("_s2_state")
+    if prefer_second:
+        fallback = fallback & ~F.coalesce(F.col(first).isin(*NON_STATE_REGIONS), F.lit(False))
     out = (df.join(s1, F.col(first) == F.col("_s1_state"), "left")
-             .join(s2, F.col(second) == F.col("_s2_state"), "left"))
+             .join(s2, fallback, "left"))
     return out.select(
         *[F.col(c) for c in df.columns],
         F.coalesce("_s1_state", "_s2_state").alias("state"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statemood.catalog import Tables
@@ -41,6 +41,41 @@ def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("first.offset").alias("first_offset"))
 
 
+OFFSET_BLOCK = 100_000
+
+
+def late_messages(spark: SparkSession, folder: str, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Input-topic records appended with an earlier timestamp than an earlier record.
+
+    A record is late when some record before it in its topic partition (lower
+    offset) carries a later append timestamp. Output: topic, partition,
+    offset, timestamp and ``latest_before``, the latest earlier timestamp.
+
+    A topic partition can hold a large share of all records, so the running
+    maximum is a segmented scan instead of one window per partition: offsets
+    are cut into blocks of ``block``; each block's maximum is combined into a
+    prefix maximum over the (few) block rows of its partition, and only rows
+    of one block share a window. Every task sees at most one block.
+    """
+    recs = Tables(spark, folder).topic_messages.select("topic", "partition", "offset",
+                                                      "timestamp")
+    blocked = recs.withColumn("blk", F.floor(F.col("offset") / F.lit(block)))
+    per_block = blocked.groupBy("topic", "partition", "blk").agg(
+        F.max("timestamp").alias("blk_max"))
+    earlier_blocks = Window.partitionBy("topic", "partition").orderBy("blk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    prefix = per_block.select("topic", "partition", "blk",
+                              F.max("blk_max").over(earlier_blocks).alias("before_blk"))
+    in_block = Window.partitionBy("topic", "partition", "blk").orderBy("offset").rowsBetween(
+        Window.unboundedPreceding, -1)
+    scanned = blocked.withColumn("in_blk", F.max("timestamp").over(in_block)).join(
+        prefix, ["topic", "partition", "blk"], "left")
+    latest = F.greatest("before_blk", "in_blk")
+    return (scanned.select("topic", "partition", "offset", "timestamp",
+                           latest.alias("latest_before"))
+            .where(F.col("timestamp") < F.col("latest_before")))
+
+
 # Reference SQL (DuckDB, tables registered as views) restating the jobs above.
 UNRESOLVED_LOCATIONS_SQL = """
 SELECT user_location, count(*) AS posts, count(DISTINCT user_id) AS authors
@@ -54,3 +89,11 @@ SELECT topic, decode(value) AS value, count(*) AS copies,
        arg_min("offset", ("timestamp", "partition", "offset")) AS first_offset
 FROM topic_messages WHERE value IS NOT NULL AND octet_length(value) > 0
 GROUP BY topic, value HAVING count(*) >= 2"""
+
+LATE_MESSAGES_SQL = """
+SELECT * FROM (
+  SELECT topic, "partition", "offset", "timestamp",
+         max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM topic_messages)
+WHERE "timestamp" < latest_before"""

@@ -45,9 +45,16 @@ CASES = [
     (batch.csv_to_scores, batch.CSV_SCORES_SQL),
     (quality.unresolved_locations, quality.UNRESOLVED_LOCATIONS_SQL),
     (quality.redelivered_messages, quality.REDELIVERED_MESSAGES_SQL),
+    (quality.late_messages, quality.LATE_MESSAGES_SQL),
 ]
 
 
+def test_late_messages_do_not_depend_on_block_size(spark, sf001):
+    rows = {b: sorted(tuple(r) for r in quality.late_messages(spark, sf001, b).collect())
+            for b in (1, 7, 100_000)}
+    assert rows[1] == rows[7] == rows[100_000] and rows[1]
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_dir, folder_name, job, sql):

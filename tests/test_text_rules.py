@@ -197,4 +197,5 @@ def test_state_preference(spark):
               for r in resolve_state(rows, states, prefer_second=True).collect()}
     assert first == {1: ("Washington", "WA"), 2: ("Indiana", "IN"), 3: ("Indiana", "IN"),
                      4: (None, None)}
-    assert second[2] == ("Pennsylvania", "PA") and second[1] == ("Washington", "WA")
+    assert second == {1: (None, None), 2: ("Pennsylvania", "PA"), 3: ("Indiana", "IN"),
+                      4: (None, None)}
