@@ -106,3 +106,27 @@ def evaluate_sentiment_model(spark: SparkSession, folder: str,
     for df in per_fold[1:]:
         out = out.unionByName(df)
     return out
+
+
+def model_drift_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly positive share of the fitted model against the fixed ensemble.
+
+    Over archived posts with text and a posting time: per subject and local
+    week (starting Monday), posts, the positive share of each scorer and how
+    often they agree. A widening gap says the fitted model needs retraining.
+    """
+    from statemood.plans.scoring import scorer_for
+
+    t = Tables(spark, folder)
+    model = fit_model(t, labelled_rows(t).where(F.col("fold") != 0))
+    archive = t.tweet_archive.where(F.col("tweet").isNotNull() & F.col("created_at").isNotNull())
+    posts = archive.select("id", "name", "tweet",
+                           F.to_date(F.date_trunc("week", "created_at")).alias("week"))
+    fixed = scorer_for(t).score(posts, ["id"], "tweet", carry=["name", "week"])
+    fitted = ModelScorer(model, t.noun_lexicon, t.noun_exceptions).score(posts, ["id"], "tweet")
+    both = fixed.join(fitted.select("id", F.col("sentiment").alias("model_sentiment")), "id")
+    return both.groupBy("name", "week").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg("sentiment").alias("fixed_positive_share"),
+        F.avg("model_sentiment").alias("model_positive_share"),
+        F.avg((F.col("sentiment") == F.col("model_sentiment")).cast("double")).alias("agreement"))

@@ -62,3 +62,15 @@ def test_same_rows_same_model(spark):
     # The first line names the model's random uid; the trees follow.
     assert a.stages[-1].toDebugString.split("\n", 1)[1] == \
         b.stages[-1].toDebugString.split("\n", 1)[1]
+
+
+def test_model_drift_report_covers_every_dated_post(spark, sf001):
+    from statemood.catalog import Tables
+    from statemood.plans.models import model_drift_by_week
+    report = model_drift_by_week(spark, sf001).collect()
+    archive = Tables(spark, sf001).tweet_archive
+    dated = archive.where(F.col("tweet").isNotNull() & F.col("created_at").isNotNull()).count()
+    assert sum(r["posts"] for r in report) == dated
+    for r in report:
+        assert 0 <= r["fixed_positive_share"] <= 1 and 0 <= r["model_positive_share"] <= 1
+        assert 0 <= r["agreement"] <= 1 and r["week"].weekday() == 0
