@@ -8,14 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of this package is written for: adaptive execution
-# (runtime broadcast conversion, skew-join splitting, and coalescing shuffle
-# partitions to the advisory size rather than to the core count, so a large
-# initial spark.sql.shuffle.partitions costs nothing on small inputs), UTC as
-# the session zone so text timestamps are zone-stable, and ANSI SQL.
+# (runtime broadcast conversion, skew-join splitting, and coalescing of small
+# shuffle partitions that still keeps every core busy, since text cleaning
+# after a shuffle is CPU-bound), UTC as the session zone so text timestamps
+# are zone-stable, and ANSI SQL.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
