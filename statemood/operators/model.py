@@ -89,7 +89,8 @@ def predict_sentiment(model: PipelineModel, df: DataFrame, key: str, text_col: s
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save to a new ``path``; an existing model there is never replaced."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

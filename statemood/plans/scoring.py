@@ -41,16 +41,16 @@ class TextScorer:
         return cls(lexicon, exceptions, vocab, ensemble)
 
     def saved(self, path: str) -> "TextScorer":
-        """This scorer with its vocabulary and lemma map written below ``path``.
+        """This scorer with its vocabulary and lemma map written below a new ``path``.
 
         A long-running stream scores many micro-batches; saved tables are
         derived once instead of once per batch.
         """
         spark = self.vocabulary.sparkSession
-        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
         lemma_map = (self.lemma_map if self.lemma_map is not None
                      else lexicon_lemma_map(self.lexicon, self.exceptions))
-        lemma_map.write.mode("overwrite").parquet(f"{path}/lemmas")
+        lemma_map.write.parquet(f"{path}/lemmas")
         return replace(self, vocabulary=spark.read.parquet(f"{path}/vocabulary"),
                        lemma_map=spark.read.parquet(f"{path}/lemmas"))
 

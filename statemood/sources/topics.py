@@ -35,8 +35,9 @@ def _as_binary(c):
 class FolderTopics:
     """Topics kept as parquet record files below ``root``.
 
-    ``publish`` writes one folder per write id and overwrites it on retry, so
-    a retried batch never duplicates records in the folder form.
+    ``publish`` writes one folder per write id; a retry of the same write
+    replaces only that folder (its own earlier attempt), so a retried batch
+    never duplicates records in the folder form.
     """
     root: str
 

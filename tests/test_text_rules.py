@@ -119,6 +119,7 @@ def test_lemmas(spark):
                    "running": "running", "USER": "USER", "good": "good"}
 
 
+# Message values made up for this test, some deliberately malformed.
 DECODE_CASES = [
     ('{"tweet":"a","state":"Ohio","x":1}', ("a", "Ohio", None), None),
     ('{"tweet":12}', ("12", None, None), None),
