@@ -64,13 +64,21 @@ class KafkaTopics:
             .options(**self.options).save())
 
     def subscribe(self, spark: SparkSession, topics: list[str],
-                  starting_offsets: str = "latest") -> DataFrame:
-        """A stream of records of ``topics``, from ``starting_offsets`` on first start."""
-        return (spark.readStream.format("kafka")
-                .option("kafka.bootstrap.servers", self.bootstrap_servers)
-                .option("subscribe", ",".join(topics))
-                .option("startingOffsets", starting_offsets)
-                .options(**self.options).load())
+                  starting_offsets: str = "earliest",
+                  max_offsets_per_trigger: int | None = None) -> DataFrame:
+        """A stream of records of ``topics``.
+
+        ``starting_offsets`` applies to the first start only; afterwards the
+        query's checkpoint decides. ``max_offsets_per_trigger`` bounds the
+        records one micro-batch takes, so a backlog is worked off in steps.
+        """
+        reader = (spark.readStream.format("kafka")
+                  .option("kafka.bootstrap.servers", self.bootstrap_servers)
+                  .option("subscribe", ",".join(topics))
+                  .option("startingOffsets", starting_offsets))
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        return reader.options(**self.options).load()
 
 
 def record_files_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",

@@ -163,3 +163,28 @@ def test_dataset_is_marked_only_after_its_rows_are_archived(spark):
     w.job().run(stop_after="publish")
     assert w.status() == {"d1": 0}
     assert len(w.archive_rows()) == 1
+
+
+def test_landed_json_files_feed_the_job(spark):
+    import json
+    import os
+    from statemood.sources.landed import nested_items, read_dataset_items
+    folder = tempfile.mkdtemp(prefix="landed-test-")
+    # Landed dataset files made up for this test: one with a missing key and a
+    # null author, one empty, one not wanted.
+    rows = [{"id": "t1", "createdAt": "2023-12-31", "text": "hi", "likeCount": 3,
+             "retweetCount": 0, "author": {"id": "u1", "location": "Ohio", "extra": 1}},
+            {"id": "t2", "text": "no date", "author": None}]
+    with open(os.path.join(folder, "d1.json"), "w") as f:
+        f.write("[\n" + ",\n".join(json.dumps(r) for r in rows) + "\n]")
+    with open(os.path.join(folder, "d2.json"), "w") as f:
+        f.write("[]")
+    with open(os.path.join(folder, "d3.json"), "w") as f:
+        f.write(json.dumps([{"id": "x"}]))
+    wanted = spark.createDataFrame([("d1",), ("d2",)], "dataset_id string")
+    items = nested_items(read_dataset_items(spark, folder, wanted))
+    got = sorted((r["dataset_id"], r["pos"], r["id"], r["createdAt"],
+                  r["author"]["location"] if r["author"] else None) for r in items.collect())
+    assert got == [("d1", 0, "t1", "2023-12-31", "Ohio"), ("d1", 1, "t2", None, None)]
+    assert items.schema["author"].dataType.simpleString() == \
+        spark.createDataFrame([], ITEM_SCHEMA).schema["author"].dataType.simpleString()
