@@ -21,7 +21,7 @@ from statemood.operators.textprep import term_positions
 
 
 def fit_vocabulary(docs: DataFrame, key: str, text_col: str, lexicon: DataFrame,
-                   exceptions: DataFrame) -> DataFrame:
+                   exceptions: DataFrame, lemma_map: DataFrame | None = None) -> DataFrame:
     """Vocabulary of the documents: term, df (documents containing it), idf.
 
     Documents are the rows with non-null text, each counted on its own even
@@ -29,7 +29,7 @@ def fit_vocabulary(docs: DataFrame, key: str, text_col: str, lexicon: DataFrame,
     """
     present = docs.where(F.col(text_col).isNotNull())
     n_docs = present.select(F.count(F.lit(1)).cast("double")).scalar()
-    terms = term_positions(present, [key], text_col, lexicon, exceptions).where(
+    terms = term_positions(present, [key], text_col, lexicon, exceptions, lemma_map).where(
         F.col("term").isNotNull())
     doc_freq = terms.select(key, "term").distinct().groupBy("term").agg(
         F.count(F.lit(1)).alias("df"))

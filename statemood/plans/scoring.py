@@ -37,8 +37,11 @@ class TextScorer:
     @classmethod
     def fit(cls, labelled: DataFrame, lexicon: DataFrame, exceptions: DataFrame,
             ensemble: StumpEnsemble = FIXED_TEST_ENSEMBLE) -> "TextScorer":
-        vocab = fit_vocabulary(labelled, "post_id", "tweet", lexicon, exceptions)
-        return cls(lexicon, exceptions, vocab, ensemble)
+        # One lemma map serves both fitting and scoring, so a plan that does
+        # both derives it once and reuses its broadcast.
+        lemmas = lexicon_lemma_map(lexicon, exceptions)
+        vocab = fit_vocabulary(labelled, "post_id", "tweet", lexicon, exceptions, lemmas)
+        return cls(lexicon, exceptions, vocab, ensemble, lemmas)
 
     def saved(self, path: str) -> "TextScorer":
         """This scorer with its vocabulary and lemma map written below a new ``path``.
