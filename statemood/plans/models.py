@@ -94,11 +94,11 @@ def evaluate_sentiment_model(spark: SparkSession, folder: str,
         test = rows.where(F.col("fold") == fold)
         preds = m.predict_sentiment(model, test, "post_id", "tweet",
                                     t.noun_lexicon, t.noun_exceptions)
-        judged = test.join(preds, "post_id").agg(
+        fold_result = test.join(preds, "post_id").agg(
             F.count(F.lit(1)).alias("n_test"),
             F.sum("label").alias("_pos"),
             F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
-        per_fold.append(judged.select(
+        per_fold.append(fold_result.select(
             F.lit(fold).alias("fold"), "n_test",
             (F.greatest(F.col("_pos"), F.col("n_test") - F.col("_pos")) / F.col("n_test"))
             .alias("majority_share"), "accuracy"))
