@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Zone of the wall clock the archive stores dates in (UTC+7, no daylight saving).
 DEFAULT_ZONE = "Asia/Ho_Chi_Minh"
 
 # English month abbreviations, January first.
