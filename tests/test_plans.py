@@ -22,3 +22,17 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     p = plan(geography.filter_country(spark, sf001))
     assert "PushedFilters: [IsNotNull(country), EqualTo(country,United States)]" in p
     assert "ReadSchema: struct<id:bigint,name:string,country:string>" in p
+
+
+def test_scoring_shuffles_raw_items_once(spark, sf001):
+    p = plan(scoring.score_sentiment(spark, sf001))
+    assert p.count("hashpartitioning(dataset_id") == 1
+    assert p.count("tweet_items.parquet") == 1
+
+
+def test_flagship_reads_each_large_table_once(spark, sf001):
+    from statemood.plans import batch
+    p = plan(batch.state_sentiment_batch(spark, sf001))
+    for table in ("tweet_items", "tweet_archive", "geo_hits"):
+        assert p.count(f"{table}.parquet") == 1, table
+    assert "SortMergeJoin" not in p
