@@ -1,0 +1 @@
+"""Column expressions: text cleaning, address parts, date parsing, message codecs."""

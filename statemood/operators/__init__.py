@@ -1,0 +1 @@
+"""DataFrame operators: geography, registry, raw posts, lemmas, features and models."""

@@ -1,0 +1 @@
+"""Readers and writers: CSV by header, landed JSON, registry and archive tables, topics."""
