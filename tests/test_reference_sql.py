@@ -63,7 +63,6 @@ def test_job_matches_reference_sql(spark, data_dir, folder_name, job, sql):
 
 
 def test_approx_authors_within_five_percent(spark, sf001):
-    from pyspark.sql import functions as F
     from sqlcheck import duck
     got = {(r["name"], r["state"]): r["authors"] for r in
            geography.approx_distinct_authors_by_state(spark, sf001).collect()}
@@ -72,4 +71,3 @@ def test_approx_authors_within_five_percent(spark, sf001):
     assert set(got) == set(exact)
     for key, value in exact.items():
         assert abs(got[key] - value) <= 0.05 * value
-    del F
