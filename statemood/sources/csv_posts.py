@@ -43,6 +43,9 @@ def by_header(raw: DataFrame, columns=MESSAGE_COLUMNS) -> DataFrame:
         F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)]).alias("_cells"))
     headers = cells.groupBy("_path").agg(
         F.min_by("_cells", "_line").alias("_header"), F.min("_line").alias("_first"))
+    # Spreadsheet exports may start the file with a byte-order mark.
+    headers = headers.withColumn(
+        "_header", F.transform("_header", lambda h: F.regexp_replace(h, "^\ufeff", "")))
     body = cells.join(headers, "_path").where(F.col("_line") != F.col("_first"))
     picked = []
     for name in columns:

@@ -108,11 +108,11 @@ def test_topic_copy_restarts_without_loss_or_repeats(spark):
     assert rows == [(0, 0, "a"), (0, 1, None), (0, 2, ""), (1, 0, "b"), (1, 1, "a")]
 
 
-def write_csv(path, header, rows):
+def write_csv(path, header, rows, bom=False):
     def cell(v):
         return "" if v is None else '"' + v.replace('"', '""') + '"'
     with open(path, "w", encoding="utf-8") as f:
-        f.write(",".join(cell(h) for h in header) + "\n")
+        f.write(("\ufeff" if bom else "") + ",".join(cell(h) for h in header) + "\n")
         for r in rows:
             f.write(",".join(cell(v) for v in r) + "\n")
 
@@ -130,7 +130,7 @@ def test_csv_backfill_stream_reads_by_header(spark):
     start_csv_backfill(spark, watched, states, topics, f"{root}/ck",
                        trigger=NOW).awaitTermination()
     write_csv(f"{watched}/hashtag_beta_001.csv", ["state_code", "state", "tweet"],
-              [("XX", "Ohio", "beta post"), (None, " Ohio", "padded")])
+              [("XX", "Ohio", "beta post"), (None, " Ohio", "padded")], bom=True)
     start_csv_backfill(spark, watched, states, topics, f"{root}/ck",
                        trigger=NOW).awaitTermination()
     got = sorted((r["topic"], r["value"]) for r in
