@@ -188,3 +188,18 @@ def test_landed_json_files_feed_the_job(spark):
     assert got == [("d1", 0, "t1", "2023-12-31", "Ohio"), ("d1", 1, "t2", None, None)]
     assert items.schema["author"].dataType.simpleString() == \
         spark.createDataFrame([], ITEM_SCHEMA).schema["author"].dataType.simpleString()
+
+
+def test_first_seen_ignores_partitioning(spark, sf001):
+    from statemood.catalog import Tables
+    from statemood.operators import posts
+    t = Tables(spark, sf001)
+    fetched = registry.fetched_datasets(registry.dataset_catalog(
+        t.dataset_status, t.scrape_runs, t.dataset_fetches))
+    results = []
+    for n in (1, 3, 11):
+        items = t.tweet_items.repartition(n).sortWithinPartitions(F.rand(n))
+        firsts = posts.first_seen_posts(items, fetched, ["likeCount"])
+        results.append(sorted(tuple(r) for r in firsts.select(
+            "name", "tweet_id", "dataset_id", "pos", "item.likeCount").collect()))
+    assert results[0] == results[1] == results[2] and results[0]
