@@ -76,6 +76,35 @@ def late_messages(spark: SparkSession, folder: str, block: int = OFFSET_BLOCK) -
             .where(F.col("timestamp") < F.col("latest_before")))
 
 
+AUTHOR_BUCKETS = 256
+
+
+def top_authors(spark: SparkSession, folder: str, k: int = 20,
+                buckets: int = AUTHOR_BUCKETS) -> DataFrame:
+    """The ``k`` authors with the most archived posts per subject.
+
+    Automated accounts can write a large share of a subject's posts and skew
+    its state sentiment. Output: name, rank (1 = most posts), user_id, posts
+    and share of the subject's posts; ties go to the smaller user_id.
+
+    A subject has too many authors for one window, so the top ``k`` is taken
+    in two steps: within hash buckets of authors, then over the at most
+    ``buckets * k`` candidates per subject.
+    """
+    archive = Tables(spark, folder).tweet_archive.where(F.col("user_id").isNotNull())
+    counts = archive.groupBy("name", "user_id").agg(F.count(F.lit(1)).alias("posts"))
+    order = [F.col("posts").desc(), F.col("user_id")]
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
+    local = Window.partitionBy("name", bucket).orderBy(*order)
+    candidates = counts.withColumn("r", F.row_number().over(local)).where(F.col("r") <= k)
+    overall = Window.partitionBy("name").orderBy(*order)
+    top = candidates.withColumn("rank", F.row_number().over(overall)).where(F.col("rank") <= k)
+    totals = archive.groupBy("name").agg(F.count(F.lit(1)).alias("all_posts"))
+    return top.join(totals, "name").select(
+        "name", F.col("rank").cast("int").alias("rank"), "user_id", "posts",
+        (F.col("posts") / F.col("all_posts")).alias("share"))
+
+
 # Reference SQL (DuckDB, tables registered as views) restating the jobs above.
 UNRESOLVED_LOCATIONS_SQL = """
 SELECT user_location, count(*) AS posts, count(DISTINCT user_id) AS authors
@@ -97,3 +126,13 @@ SELECT * FROM (
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
   FROM topic_messages)
 WHERE "timestamp" < latest_before"""
+
+TOP_AUTHORS_SQL = """
+WITH counts AS (SELECT name, user_id, count(*) AS posts FROM tweet_archive
+                WHERE user_id IS NOT NULL GROUP BY name, user_id),
+totals AS (SELECT name, count(*) AS all_posts FROM tweet_archive
+           WHERE user_id IS NOT NULL GROUP BY name),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY posts DESC, user_id) AS rank
+           FROM counts)
+SELECT r.name, CAST(r.rank AS INTEGER) AS rank, r.user_id, r.posts, r.posts / t.all_posts AS share
+FROM ranked r JOIN totals t USING (name) WHERE r.rank <= 20"""

@@ -46,6 +46,7 @@ CASES = [
     (quality.unresolved_locations, quality.UNRESOLVED_LOCATIONS_SQL),
     (quality.redelivered_messages, quality.REDELIVERED_MESSAGES_SQL),
     (quality.late_messages, quality.LATE_MESSAGES_SQL),
+    (quality.top_authors, quality.TOP_AUTHORS_SQL),
 ]
 
 
@@ -71,3 +72,9 @@ def test_approx_authors_within_five_percent(spark, sf001):
     assert set(got) == set(exact)
     for key, value in exact.items():
         assert abs(got[key] - value) <= 0.05 * value
+
+
+def test_top_authors_do_not_depend_on_bucket_count(spark, sf001):
+    runs = [sorted(tuple(r) for r in quality.top_authors(spark, sf001, 5, b).collect())
+            for b in (1, 3, 256)]
+    assert runs[0] == runs[1] == runs[2] and len(runs[0]) == 10
