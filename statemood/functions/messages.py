@@ -52,7 +52,7 @@ def reject_reason(value: Column | str, decoded: Column | str) -> Column:
     d = _col(decoded)
     return (F.when(d["tweet"].isNotNull(), F.lit(None).cast("string"))
             .when(text.isNull() | (text == ""), F.lit("no_value"))
-            .when(d[CORRUPT_FIELD].isNotNull() | (F.trim(text) == ""), F.lit("bad_json"))
+            .when(d[CORRUPT_FIELD].isNotNull() | text.rlike(r"^\s*$"), F.lit("bad_json"))
             .otherwise(F.lit("no_tweet")))
 
 
@@ -101,8 +101,9 @@ def stamp_time(clock: Column | str | None = None) -> Column:
         instant = F.lit(clock).cast("timestamp")
     else:
         instant = clock
-    # Re-express the instant as UTC wall clock so the text is zone-independent.
-    utc_clock = F.convert_timezone(None, F.lit("UTC"), instant.cast("timestamp_ntz"))
+    # Seconds since 1970 don't depend on the session's zone or its summer time.
+    utc_clock = F.timestamp_add("SECOND", F.unix_seconds(instant),
+                                F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.date_format(utc_clock, TIME_FORMAT)
 
 

@@ -20,11 +20,11 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
 
 # 'EEE MMM d HH:mm:ss Z yyyy'; the weekday is not checked.
 TEXT_DATE = (r"^[A-Za-z]{3} ([A-Za-z]{3}) ([0-9]{1,2}) "
-             r"([0-9]{2}):([0-9]{2}):([0-9]{2}) [+-][0-9]{4} ([0-9]{4})$")
+             r"([0-9]{2}):([0-9]{2}):([0-9]{2}) [+-][0-9]{4} ([0-9]{4})\z")
 # ISO date-time with optional fraction and optional 'Z' or numeric offset.
 ISO_DATE_TIME = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
-                 r"(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$")
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+                 r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
+ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
 def _int(c: Column, pattern: str, group: int) -> Column:

@@ -17,8 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statemood.config import new_run_dir
 from statemood.operators.textprep import term_positions
 
+# A vocabulary of more terms (some 100 MB in memory) is joined by shuffle.
+MAX_BROADCAST_TERMS = 1_000_000
+
 
 def fit_vocabulary(docs: DataFrame, key: str, text_col: str, lexicon: DataFrame,
                    exceptions: DataFrame, lemma_map: DataFrame | None = None) -> DataFrame:
@@ -37,6 +41,18 @@ def fit_vocabulary(docs: DataFrame, key: str, text_col: str, lexicon: DataFrame,
     return doc_freq.select("term", "df", idf.alias("idf"))
 
 
+def measured_vocabulary(vocabulary: DataFrame) -> tuple[DataFrame, bool]:
+    """The vocabulary as a table of known size, and whether it is small enough to broadcast.
+
+    Its terms are written once and counted. Spark's own choice goes by guesses,
+    and can pick the posts, which grow without bound, as the side to broadcast.
+    """
+    path = new_run_dir(vocabulary.sparkSession, "vocabulary")
+    vocabulary.select("term", "idf").write.parquet(path)
+    saved = vocabulary.sparkSession.read.parquet(path)
+    return saved, saved.count() <= MAX_BROADCAST_TERMS
+
+
 def _counted_terms(df: DataFrame, keys: list[str], text_col: str, vocabulary: DataFrame,
                    lexicon: DataFrame, exceptions: DataFrame, keep_empty: bool,
                    lemma_map: DataFrame | None = None) -> DataFrame:
@@ -48,12 +64,16 @@ def _counted_terms(df: DataFrame, keys: list[str], text_col: str, vocabulary: Da
     """
     terms = term_positions(df.repartition(*keys), keys, text_col, lexicon, exceptions,
                            lemma_map)
-    vocab = vocabulary.select("term", "idf")
+    vocab, small = measured_vocabulary(vocabulary)
+    vocab = F.broadcast(vocab) if small else vocab
     if keep_empty:
         joined = terms.join(vocab, "term", "left")
         joined = joined.withColumn("term", F.when(F.col("idf").isNotNull(), F.col("term")))
     else:
         joined = terms.join(vocab, "term", "inner")
+    if not small:
+        # Joined by term: deal posts out again, so that a hot term's rows can be split.
+        joined = joined.repartition(*keys)
     return (joined.groupBy(*keys, "term")
             .agg(F.count("term").alias("tf"), F.max("idf").alias("idf"),
                  F.max("has_text").alias("has_text")))

@@ -9,7 +9,7 @@ outside the model), then a ``PipelineModel`` maps the term array to a label:
     GBTClassificationModel
 
 The vocabulary is fitted with DataFrame aggregates and given a total order
-(document frequency, then term) before it is capped, so the same training
+(document frequency, then term), so the same training
 rows always give the same model. Saving and loading is Spark ML's own.
 """
 
@@ -21,17 +21,22 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statemood.config import new_run_dir
 from statemood.operators.textprep import term_arrays
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Fixed training settings; equal inputs give equal models."""
-    vocab_size: int = 2000
-    min_df: int = 2
+    """Fixed training settings; equal inputs give equal models.
+
+    At most about ``max_posts`` labelled posts are learned from, taken by a hash
+    of their key. This bounds the vocabulary, which is part of the model: every
+    term of those posts is in it.
+    """
+    max_posts: int = 50_000
     max_iter: int = 20
     max_depth: int = 3
     step_size: float = 0.3
@@ -45,32 +50,38 @@ def post_terms(df: DataFrame, key: str, text_col: str, lexicon: DataFrame,
                        lemma_map=lemma_map).select(key, "terms")
 
 
-def fit_vocabulary_table(terms: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Top terms by document frequency (ties by term): term, df, idf, index."""
-    n_docs = terms.select(F.count(F.lit(1)).cast("double")).scalar()
+def vocabulary_of(terms: DataFrame, n_docs: int) -> DataFrame:
+    """Every term of the posts: term, df, idf."""
     doc_freq = (terms.select(F.explode(F.array_distinct("terms")).alias("term"))
-                .groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-                .where(F.col("df") >= settings.min_df))
-    top = doc_freq.orderBy(F.col("df").desc(), F.col("term")).limit(settings.vocab_size)
-    idf = F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
-    return top.select("term", "df", idf.alias("idf"))
+                .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    idf = F.log((1.0 + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
+    return doc_freq.select("term", "df", idf.alias("idf"))
+
+
+def training_posts(train: DataFrame, key: str, settings: ModelSettings) -> DataFrame:
+    """``train``, or a part of about ``max_posts`` rows if it has more."""
+    share = settings.max_posts / max(1, train.count())
+    if share >= 1:
+        return train
+    return train.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(1_000_000 * share))
 
 
 def fit_sentiment_model(train: DataFrame, key: str, text_col: str, label_col: str,
                         lexicon: DataFrame, exceptions: DataFrame,
                         settings: ModelSettings = ModelSettings()) -> PipelineModel:
     """Fit the feature stages and the boosted trees on labelled posts."""
-    terms = post_terms(train, key, text_col, lexicon, exceptions)
-    # The capped vocabulary is model state, like any fitted vocabulary: at most
-    # ``vocab_size`` rows reach the driver.
-    vocab_rows = fit_vocabulary_table(terms, settings).orderBy(
+    train = training_posts(train, key, settings).withColumn("label", F.col(label_col).cast("double"))
+    # Texts are cleaned once; the vocabulary and the trees start from the result.
+    path = new_run_dir(train.sparkSession, "training-terms")
+    term_arrays(train, [key, "label"], text_col, lexicon, exceptions).write.parquet(path)
+    labelled = train.sparkSession.read.parquet(path)
+    vocab_rows = vocabulary_of(labelled, labelled.count()).orderBy(
         F.col("df").desc(), F.col("term")).collect()
     vocabulary = [r["term"] for r in vocab_rows]
     idf = Vectors.dense([r["idf"] for r in vocab_rows])
     counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="tf")
     weigh = ElementwiseProduct(scalingVec=idf, inputCol="tf", outputCol="tfidf")
     norm = Normalizer(p=2.0, inputCol="tfidf", outputCol="features")
-    labelled = terms.join(train.select(key, F.col(label_col).cast("double").alias("label")), key)
     features = norm.transform(weigh.transform(counts.transform(labelled)))
     trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=settings.max_iter,
                           maxDepth=settings.max_depth, stepSize=settings.step_size,
@@ -93,5 +104,7 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().save(path)
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str, spark: SparkSession | None = None) -> PipelineModel:
+    """The model saved at ``path``, read through ``spark`` or else the active session."""
+    reader = PipelineModel.read()
+    return (reader.session(spark) if spark else reader).load(path)

@@ -16,7 +16,9 @@ again appends exactly what one clean run appends:
 * the archive append anti-joins the staged rows against the archive;
 * messages and quarantined items are written to per-run folders that a rerun
   overwrites;
-* datasets are marked fetched last, and never twice.
+* datasets are marked fetched last, and never twice;
+* a run that was staged but not closed is finished first, under its own key, so
+  its messages are published even if new datasets have arrived since.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from statemood.functions import messages as msg
 from statemood.functions.timeparse import DEFAULT_ZONE, to_local_time
 from statemood.operators import geo, posts, registry
 from statemood.sources import tables
-from statemood.sources.storage import is_complete
+from statemood.sources.storage import is_complete, path_exists, subfolders, write_marker
 from statemood.sources.topics import FolderTopics, KafkaTopics
 
 STEPS = ("register", "stage", "quarantine", "archive", "publish", "mark_done")
@@ -190,8 +192,29 @@ class IngestJob:
                 .select("dataset_id", "name", F.lit(registry.FETCHED).alias("status")))
         tables.append_registry(self.spark, self.paths.registry, rows)
 
+    def close(self) -> None:
+        """Record that every step of the run is done."""
+        write_marker(self.spark, self._stage_dir("closed"))
+
+    def open_runs(self) -> list[str]:
+        """Keys of runs that staged their rows and then stopped."""
+        root = self.paths.staging.rstrip("/")
+        runs = [name for name in subfolders(self.spark, root) if name.startswith("run=")]
+        return [name.removeprefix("run=") for name in runs
+                if is_complete(self.spark, f"{root}/{name}/datasets")
+                and not path_exists(self.spark, f"{root}/{name}/closed")]
+
+    def finish_open_runs(self) -> None:
+        """Take runs that stopped after staging to their end."""
+        own = self._run_key
+        for self._run_key in self.open_runs():
+            for step in (self.quarantine, self.append_archive, self.publish, self.mark_done, self.close):
+                step()
+        self._run_key = own
+
     def run(self, stop_after: str | None = None) -> None:
         """Run the steps in order; ``stop_after`` ends the run early after that step."""
+        self.finish_open_runs()
         actions = {"register": self.register, "stage": self.stage,
                    "quarantine": self.quarantine, "archive": self.append_archive,
                    "publish": self.publish, "mark_done": self.mark_done}
@@ -199,3 +222,4 @@ class IngestJob:
             actions[step]()
             if step == stop_after:
                 return
+        self.close()

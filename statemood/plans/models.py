@@ -68,7 +68,7 @@ def fit_save_load_model(spark: SparkSession, folder: str) -> DataFrame:
     fresh = spark.newSession()
     t = Tables(fresh, folder)
     held_out = labelled_rows(t).where(F.col("fold") == 0)
-    preds = m.predict_sentiment(m.load_model(path), held_out, "post_id", "tweet",
+    preds = m.predict_sentiment(m.load_model(path, fresh), held_out, "post_id", "tweet",
                                 t.noun_lexicon, t.noun_exceptions)
     return held_out.select("post_id", "label").join(preds, "post_id").select(
         "post_id", "label", "prediction")

@@ -1,60 +1,61 @@
 """Historical posts from CSV files, read by header name.
 
-Files are read with a declared all-text schema of positional columns and
-nothing is inferred. Quoted cells may hold commas, quotes and newlines, so
-files are parsed whole (multi-line mode parallelises per file). Each file's
-first record is its header: it is found per file, and every wanted column is
-then taken from the position its name has in that file, so files may order
-their columns differently.
+Quoted cells may hold commas, quotes and newlines, so files are parsed whole
+(multi-line mode parallelises per file). Files may order their columns
+differently and have any number of them: the header line of each file is read
+first, and files with the same header are read together with a schema of that
+header's columns, all text. So every file is parsed once, and nothing is
+joined or inferred.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MESSAGE_COLUMNS = ("tweet", "state", "state_code")
-MAX_COLUMNS = 64
+from statemood.sources.storage import data_files, first_line
 
-POSITIONAL_SCHEMA = T.StructType(
-    [T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
+MESSAGE_COLUMNS = ("tweet", "state", "state_code")
 
-CSV_OPTIONS = {"header": "false", "multiLine": "true", "quote": '"', "escape": '"',
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
                "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 
 
-def csv_reader(spark: SparkSession, stream: bool = False):
-    reader = spark.readStream if stream else spark.read
-    return reader.schema(POSITIONAL_SCHEMA).options(**CSV_OPTIONS)
+def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """Column names of a CSV file; a byte-order mark, as spreadsheets write it, is left out."""
+    line = first_line(spark, path).removeprefix("﻿")
+    return tuple(next(csv.reader([line]), []))
 
 
-def by_header(raw: DataFrame, columns=MESSAGE_COLUMNS) -> DataFrame:
-    """Rows of positional CSV records mapped to ``columns`` by each file's header.
+def read_posts_csv(spark: SparkSession, path: str | list[str], columns=MESSAGE_COLUMNS) -> DataFrame:
+    """CSV posts at ``path`` (a file, a folder or a list of files): file_name and ``columns``.
 
-    ``raw`` is what ``csv_reader`` gives, with the ``_metadata`` column still
-    available. Output: file_name, then ``columns``; empty cells become null.
+    A column that a file lacks is null there, and so are empty cells. Of
+    columns with the same name the first counts.
     """
-    cells = raw.select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.monotonically_increasing_id().alias("_line"),
-        F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)]).alias("_cells"))
-    headers = cells.groupBy("_path").agg(
-        F.min_by("_cells", "_line").alias("_header"), F.min("_line").alias("_first"))
-    # Spreadsheet exports may start the file with a byte-order mark.
-    headers = headers.withColumn(
-        "_header", F.transform("_header", lambda h: F.regexp_replace(h, "^\ufeff", "")))
-    body = cells.join(headers, "_path").where(F.col("_line") != F.col("_first"))
-    picked = []
-    for name in columns:
-        at = F.array_position("_header", F.lit(name)).cast("int")
-        picked.append(F.nullif(F.when(at > 0, F.try_element_at("_cells", at)), F.lit(""))
-                      .alias(name))
-    return body.select("file_name", *picked)
-
-
-def read_posts_csv(spark: SparkSession, path: str, columns=MESSAGE_COLUMNS) -> DataFrame:
-    """CSV posts at ``path`` (file or folder): file_name and ``columns`` by header."""
-    return by_header(csv_reader(spark).csv(path), columns)
+    files = path if isinstance(path, list) else data_files(spark, path)
+    alike: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    for file in files:
+        if header := header_of(spark, file):
+            alike[header].append(file)
+
+    def cell(header: tuple[str, ...], name: str) -> Column:
+        if name not in header:
+            return F.lit(None).cast("string").alias(name)
+        return F.nullif(F.col(f"_c{header.index(name)}"), F.lit("")).alias(name)
+
+    parts = []
+    for header, group in alike.items():
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+        rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(group)
+        parts.append(rows.select(F.col("_metadata.file_name").alias("file_name"),
+                                 *[cell(header, name) for name in columns]))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in ("file_name", *columns)))
+    return reduce(DataFrame.unionByName, parts)

@@ -36,10 +36,6 @@ ITEM_SCHEMA = T.StructType([
     T.StructField("retweetCount", T.IntegerType()), T.StructField("author", AUTHOR_SCHEMA),
 ])
 
-# Above this many pending datasets, files are filtered by a join after reading
-# instead of by name before reading.
-MAX_PRUNED_NAMES = 10_000
-
 
 def read_run_listings(spark: SparkSession, path: str) -> DataFrame:
     """One row per listed run, in order: poll_id, name, item_index, dataset_id, run_status."""
@@ -58,26 +54,44 @@ def dataset_file_id(file_name) -> F.Column:
     return F.regexp_extract(file_name, r"^(.*)\.json$", 1)
 
 
-def read_dataset_items(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> DataFrame:
+def _parsed_files(spark: SparkSession, path: str, wanted: DataFrame | None,
+                  modified_after: str | None) -> DataFrame:
+    """dataset_id and its items of each file; items are null where it is no JSON array."""
+    reader = spark.read
+    if modified_after:
+        reader = reader.option("modifiedAfter", modified_after)
+    files = reader.text(path, wholetext=True).select(
+        dataset_file_id(F.col("_metadata.file_name")).alias("dataset_id"), "value")
+    if wanted is not None:
+        files = files.join(wanted.select("dataset_id").distinct(), "dataset_id", "left_semi")
+    return files.select("dataset_id", F.from_json("value", T.ArrayType(ITEM_SCHEMA)).alias("items"))
+
+
+def broken_datasets(spark: SparkSession, path: str, wanted: DataFrame | None = None,
+                    modified_after: str | None = None) -> DataFrame:
+    """dataset_id of the files that are no whole JSON array, such as truncated ones.
+
+    Leave their fetches out of an ingest run (``successful_fetches``), and the
+    datasets stay pending until their files are downloaded again.
+    """
+    return _parsed_files(spark, path, wanted, modified_after).where("items IS NULL").select("dataset_id")
+
+
+def successful_fetches(fetches: DataFrame, broken: DataFrame) -> DataFrame:
+    """The fetch log without the datasets whose files turned out broken."""
+    return fetches.join(broken.distinct(), "dataset_id", "left_anti")
+
+
+def read_dataset_items(spark: SparkSession, path: str, wanted: DataFrame | None = None,
+                       modified_after: str | None = None) -> DataFrame:
     """Posts of the dataset files at ``path``, in array order, author flattened.
 
-    ``wanted`` (a ``dataset_id`` column) limits the read to those datasets:
-    by file name before reading when the list is small, else by a semi join.
+    ``wanted`` (a ``dataset_id`` column) limits the result to those datasets.
+    ``modified_after`` (such as '2024-02-01T00:00:00') skips older files before
+    they are opened. Broken files give no posts; ``broken_datasets`` lists them.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        "value", F.col("_metadata.file_name").alias("_file"))
-    files = files.withColumn("dataset_id", dataset_file_id("_file"))
-    if wanted is not None:
-        ids = wanted.select("dataset_id").distinct()
-        few = ids.limit(MAX_PRUNED_NAMES + 1).collect()
-        if len(few) <= MAX_PRUNED_NAMES:
-            names = [f"{r['dataset_id']}.json" for r in few if r["dataset_id"] is not None]
-            files = files.where(F.col("_file").isin(names))
-        else:
-            files = files.join(ids, "dataset_id", "left_semi")
-    elements = files.select(
-        "dataset_id",
-        F.posexplode(F.from_json("value", T.ArrayType(ITEM_SCHEMA))).alias("pos", "item"))
+    elements = _parsed_files(spark, path, wanted, modified_after).select(
+        "dataset_id", F.posexplode("items").alias("pos", "item"))
     a = "item.author."
     return elements.select(
         "dataset_id", F.col("pos").cast("int").alias("pos"),

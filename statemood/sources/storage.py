@@ -28,3 +28,41 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, sorted; none if it doesn't exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The file at ``path`` or those directly below it, without hidden ones."""
+    fs, p = _fs_path(spark, path)
+    return sorted(s.getPath().toString() for s in fs.listStatus(p)
+                  if s.isFile() and not s.getPath().getName().startswith(("_", ".")))
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file, without its line end; '' if it is empty."""
+    fs, p = _fs_path(spark, path)
+    java = spark.sparkContext._jvm.java
+    reader = java.io.BufferedReader(java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p).close()

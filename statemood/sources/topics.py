@@ -50,6 +50,11 @@ class FolderTopics:
         """All records written so far: topic, key, value, write."""
         return spark.read.schema(OUT_SCHEMA).parquet(self.root)
 
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """A stream of the records: topic, key, value."""
+        return (spark.readStream.schema("topic string, key binary, value binary")
+                .option("recursiveFileLookup", "true").parquet(self.root))
+
 
 @dataclass
 class KafkaTopics:

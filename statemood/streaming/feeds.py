@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statemood.plans.backfill import as_records, backfill_messages
-from statemood.sources.csv_posts import by_header, csv_reader
+from statemood.sources.csv_posts import read_posts_csv
 from statemood.sources.topics import FolderTopics, KafkaTopics
 
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
 def readable_records(records: DataFrame) -> DataFrame:
     """Topic records with the value decoded from UTF-8 (null stays null)."""
     return records.select("topic", "partition", "offset", "timestamp",
@@ -37,15 +40,15 @@ def start_csv_backfill(spark: SparkSession, csv_dir: str, states: DataFrame,
     """Replay CSV files landing in ``csv_dir`` as post messages, a few files per batch.
 
     Consumed files are tracked in the checkpoint, so a restart neither skips
-    nor repeats a file and files added later are picked up once. A file is
-    always read whole, so each batch finds the header of every file it holds.
+    nor repeats a file and files added later are picked up once. The stream
+    itself carries only the files' paths; a batch reads its files by header.
     """
-    stream = (csv_reader(spark, stream=True)
-              .option("maxFilesPerTrigger", str(files_per_batch)).csv(csv_dir)
-              .select("*", "_metadata"))
+    stream = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+              .option("maxFilesPerTrigger", str(files_per_batch)).load(csv_dir).select("path"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        messages = backfill_messages(by_header(batch), states)
+        paths = sorted(r["path"] for r in batch.collect())
+        messages = backfill_messages(read_posts_csv(spark, paths), states)
         topics.publish(as_records(messages), f"backfill-{batch_id:012d}")
 
     return (stream.writeStream.queryName("csv-backfill").foreachBatch(write)

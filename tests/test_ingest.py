@@ -203,3 +203,39 @@ def test_first_seen_ignores_partitioning(spark, sf001):
         results.append(sorted(tuple(r) for r in firsts.select(
             "name", "tweet_id", "dataset_id", "pos", "item.likeCount").collect()))
     assert results[0] == results[1] == results[2] and results[0]
+
+
+@pytest.mark.parametrize("step", ["stage", "archive", "publish"])
+def test_stopped_run_is_finished_when_new_datasets_arrive(spark, step):
+    w = World(spark)
+    w.polls += [poll(1, "alpha", 1, "d1")]
+    w.fetches += [("d1", at(1, 1), 200)]
+    w.items += [item("d1", 0, "t1", 1)]
+    w.job().run(stop_after=step)
+    w.polls += [poll(2, "alpha", 2, "d2")]
+    w.fetches += [("d2", at(2, 1), 200)]
+    w.items += [item("d2", 0, "t2", 1)]
+    w.job().run()
+    assert w.archive_rows() == [("alpha", "t1", 1), ("alpha", "t2", 1)]
+    assert w.status() == {"d1": 1, "d2": 1}
+    assert w.topics.read(spark).count() == 2
+
+
+def test_broken_dataset_file_is_reported_and_stays_pending(spark):
+    from statemood.sources.landed import (broken_datasets, nested_items, read_dataset_items,
+                                          successful_fetches)
+    folder = tempfile.mkdtemp(prefix="broken-test-")
+    # Dataset files made up for this test; the second is cut off on purpose.
+    for name, text in (("d1", '[{"id": "t1"}]'), ("d2", '[{"id": "t2"}, {"id": "t')):
+        with open(f"{folder}/{name}.json", "w") as f:
+            f.write(text)
+    broken = broken_datasets(spark, folder)
+    assert [r.dataset_id for r in broken.collect()] == ["d2"]
+    w = World(spark)
+    w.polls += [poll(1, "alpha", 1, "d1", "d2")]
+    w.fetches += [("d1", at(1, 1), 200), ("d2", at(1, 1), 200)]
+    job = w.job()
+    job.items = nested_items(read_dataset_items(spark, folder))
+    job.fetches = successful_fetches(job.fetches, broken)
+    job.run()
+    assert w.status() == {"d1": 1, "d2": 0}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statemood.operators import model as m
 
-SETTINGS = m.ModelSettings(vocab_size=200, min_df=2, max_iter=15, max_depth=3)
+SETTINGS = m.ModelSettings(max_iter=15, max_depth=3)
 
 
 def planted(spark, n=600, seed=3):

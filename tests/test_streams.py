@@ -83,7 +83,7 @@ def test_stream_equals_batch_across_restart(spark):
     assert all(r["n"] <= 2 for r in stamps)
 
     counts_dir = f"{root}/counts"
-    ss.start_state_counts(spark, sinks.scores.root, counts_dir, f"{root}/counts-ck",
+    ss.start_state_counts(sinks.scores.subscribe(spark), counts_dir, f"{root}/counts-ck",
                           NOW).awaitTermination()
     counts = {(r["name"], r["state"], r["sentiment"]): r["messages"]
               for r in ss.latest_counts(spark, counts_dir).collect()}
