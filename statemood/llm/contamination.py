@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statemood.catalog import table_path
-from statemood.llm.texts import pieces, utf8
+from statemood.llm.texts import pieces, shielded, utf8
 
 WINDOW = 10
 # A document with a larger share of its words inside items is dropped whole.
@@ -252,8 +252,9 @@ def _cleaned(max_coverage: float) -> Callable:
 def clean_documents(docs: DataFrame, items: DataFrame, size: int = WINDOW,
                     max_coverage: float = MAX_COVERAGE) -> DataFrame:
     """The documents without benchmark passages; those with too much of them are dropped."""
-    found = find_items(docs, items, size)
-    return found.mapInArrow(_cleaned(max_coverage), found.schema).select(*docs.columns)
+    rows, columns = shielded(docs, "text")
+    found = find_items(rows, items, size)
+    return found.mapInArrow(_cleaned(max_coverage), found.schema).select(*columns)
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from statemood.catalog import table_path
-from statemood.llm.texts import kept, pieces, utf8
+from statemood.llm.texts import kept, pieces, shielded, utf8
 
 MIN_WORDS = 20
 MAX_REPEATED_SHARE = 0.30
@@ -137,10 +137,11 @@ def clean_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
                         "boilerplate"))
     rest = F.array_join(F.filter(F.split("text", "\n", -1),
                                  lambda line, i: ~F.array_contains("boilerplate", i)), "\n")
-    return (docs.withColumn("_text_hash", F.xxhash64("text"))
-            .join(verdicts, F.expr("doc_id <=> _id and _text_hash = _hash"))
+    rows, columns = shielded(docs, "doc_id", "text")
+    return (rows.withColumn("_text_hash", F.xxhash64("text"))
+            .join(verdicts, F.expr("cast(doc_id as long) <=> _id and _text_hash = _hash"))
             .withColumn("text", F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(rest))
-            .select(*docs.columns))
+            .select(*columns))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

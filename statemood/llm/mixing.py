@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statemood.catalog import table_path
-from statemood.llm.texts import WORD, kept
+from statemood.llm.texts import WORD, kept, shielded
 
 WEIGHTS = (3, 1, 2)
 SHARE = Fraction(3, 2)
@@ -210,8 +210,8 @@ def mix_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents of the mix: each row as often as it is drawn, with its columns."""
     source = F.array(F.col("source").cast("string"))
     _, plan, _ = plan_mix(docs, source)
-    placed = docs.withColumns({"pattern": pattern_of(source), "place": seeded()})
-    columns = [F.col(c) for c in docs.columns]
+    rows, columns = shielded(docs, "doc_id", "text", "source")
+    placed = rows.withColumns({"pattern": pattern_of(source), "place": seeded()})
     return (with_copies(placed, plan).where("copies > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select(*columns))

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from statemood.catalog import table_path
 from statemood.llm.components import components
-from statemood.llm.texts import kept, pieces, utf8
+from statemood.llm.texts import kept, pieces, shielded, utf8
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -216,9 +216,10 @@ def first_of_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     firsts = (near_duplicates(docs)
               .where("doc_id <=> component_id and text_hash = first_hash").distinct()
               .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_first")))
-    return (docs.withColumn("_hash", F.xxhash64("text"))
-            .join(firsts, F.expr("doc_id <=> _id and _hash = _first"))
-            .dropDuplicates(["doc_id", "_hash"]).select(*docs.columns))
+    rows, columns = shielded(docs, "doc_id", "text")
+    return (rows.withColumn("_hash", F.xxhash64("text"))
+            .join(firsts, F.expr("cast(doc_id as long) <=> _id and _hash = _first"))
+            .dropDuplicates(["doc_id", "_hash"]).select(*columns))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
