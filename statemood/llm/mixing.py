@@ -147,7 +147,8 @@ def draw_plan(sized: DataFrame, routed: dict[str, tuple[int, dict[str | None, in
               .agg(F.max("place").alias("cut"), F.max("reached").alias("reached")))
     # Where a range's first document is too large already, the turn ends before the range.
     cuts = ranges.join(inside, ["pattern", "turn"], "left").select(
-        "pattern", "turn", F.coalesce("cut", F.shiftleft("range", 52) - 1).alias("cut"),
+        "pattern", "turn", F.coalesce("cut", F.when(F.col("range") > -2048, F.shiftleft("range", 52) - 1),
+                                      F.lit(-(1 << 63))).alias("cut"),
         (F.col("rest") - F.coalesce("reached", "before")).alias("missing")).collect()
     turns = turns.join(F.broadcast(spark.createDataFrame(
         cuts, "pattern string, turn int, cut long, missing long")), ["pattern", "turn"])

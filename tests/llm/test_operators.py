@@ -169,6 +169,12 @@ def test_mix_comes_near_its_targets(spark, docs, none):
     assert mixing.mix_documents(spark, none).count() == 0
 
 
+def test_draw_can_end_before_the_first_document(spark):
+    sized = spark.createDataFrame([("p", -(1 << 63) + 5, 10), ("p", 7, 4)], "pattern string, place long, size long")
+    plan = mixing.draw_plan(sized, {"p": (14, {"a": 5})})
+    assert {r.size: r.copies for r in mixing.with_copies(sized, plan).collect()} == {10: 0, 4: 1}
+
+
 def test_shared_documents_are_routed_before_any_is_repeated():
     routes = mixing.route_words([(["a"], 10), (["a", "b"], 10)], {"a": 12, "b": 8})
     assert routes == [{"a": 10}, {"a": 2, "b": 8}]
