@@ -17,7 +17,7 @@ from statemood.config import new_run_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Text handled at once by a task: word lists take about ten times its size.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str = "text",

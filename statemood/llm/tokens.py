@@ -17,19 +17,23 @@ from statemood.config import new_run_dir
 from statemood.llm.texts import pieces, utf8
 
 END_ID = 2
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 400_000
 WRITTEN = "doc_id long, n_tokens long, ids array<int>"
 
-# A full stop or comma after a letter and before white space is a token of its
-# own in any case; set apart, it leaves fewer distinct words to encode.
-_STOP = re.compile(rb"(?<=[a-z])([.,])(?=[\x20\x09-\x0D]|$)")
+# How byte-level vocabularies write bytes: visible ones as the Latin-1 character,
+# the others as characters from U+0100 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LEVEL = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+_LATIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 
 
 class WordEncoder:
-    """Ids of whole texts, encoded once for each distinct word.
+    """Ids of whole texts, encoded once for each frequent word.
 
     For tokenizers that never merge across white space and drop it, and that
     lower-case their input, the ids of a text are those of its words in order.
+    Words of small Latin letters pass normalisation and splitting unchanged, so
+    they go straight to the tokenizer's model if a trial shows the same ids.
     """
 
     def __init__(self, path: str):
@@ -37,21 +41,42 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> bytes:
-        """Ids of the text as little-endian 32-bit integers."""
-        if b"<|" not in text:  # a special token's name counts only as it is spelled
-            text = _STOP.sub(rb" \1", text.lower())
-        words, known = text.split(), self.known
-        if new := [w for w in set(words) if w not in known]:
-            if len(known) + len(new) > MAX_CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch([w.decode() for w in new],
-                                                add_special_tokens=False)
-            for word, encoding in zip(new, found):
-                known[word] = np.array(encoding.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+        trial = ["the", "straße", "qu", "élève", "wxyzzy", "niño", "x", "überübung"]
+        self.direct = [e.ids for e in self.tokenizer.encode_batch(trial, add_special_tokens=False)] == [
+            self._by_model(w.encode()) for w in trial]
+
+    def _by_model(self, word: bytes) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(_BYTE_LEVEL))]
+
+    def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each word; one that ends in a letter and a full stop or comma is put together."""
+        ends = {w: w[-1:] for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
+        if ends:
+            parts = {w[:-1] for w in ends} | {*ends.values()}
+            parts = {w: self.known[w] for w in parts if w in self.known} | self.encode_words(
+                [w for w in parts if w not in self.known])
+            whole = {w: parts[w[:-1]] + parts[end] for w, end in ends.items()}
+            return whole | self.encode_words([w for w in words if w not in ends])
+        texts = [w.decode() for w in words]
+        plain = [self.direct and _LATIN_WORD.fullmatch(t) is not None for t in texts]
+        rest = iter(self.tokenizer.encode_batch([t for t, p in zip(texts, plain) if not p],
+                                                add_special_tokens=False))
+        return {w: np.array(self._by_model(w) if p else next(rest).ids, "<u4").tobytes()
+                for w, p in zip(words, plain)}
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers."""
+        # A special token's name counts only as it is spelled.
+        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        distinct, known = set().union(*words), self.known
+        new = [w for w in distinct if w not in known]
+        if new:
+            found = self.encode_words(new)
+            if len(known) + len(new) <= MAX_CACHED_WORDS:
+                known |= found
+            else:  # frequent words are known by now
+                known = found | {w: known[w] for w in distinct if w in known}
+        return [b"".join(map(known.__getitem__, own)) for own in words]
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -69,7 +94,7 @@ def _encode_rows(path: str, end_id: int) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(path), np.array([end_id], "<u4").tobytes()
         for batch in pieces(batches):
-            ids = [encoder.encode(t) + end for t in utf8(batch.column("text"))]
+            ids = [own + end for own in encoder.encode(utf8(batch.column("text")))]
             counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
