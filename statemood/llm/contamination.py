@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statemood.catalog import table_path
 from statemood.llm.texts import pieces, shielded, utf8
@@ -167,14 +168,16 @@ def _search(automaton) -> Callable:
     return run
 
 
-def find_items(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, size: int = WINDOW,
+               then: Callable | None = None, schema: str | StructType | None = None) -> DataFrame:
     """Add ``spans`` and ``items``: where benchmark items occur in each text, and which.
 
     A window is ``size`` consecutive words of an item, or a shorter item as a
     whole. ``spans`` holds the starts and ends of the words inside occurring
     windows, in turn (they may overlap), ``items`` the item_ids as text. Items
     without words never occur. Null texts have no words. Columns of docs named
-    spans or items are replaced; repeated rows stay.
+    spans or items are replaced; repeated rows stay. ``then`` may turn the
+    found batches into others, of ``schema`` if it differs, in the same workers.
     """
     sc = docs.sparkSession.sparkContext
     items = items.select(F.col("item_id").cast("string"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
@@ -185,7 +188,10 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFra
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         automaton = sc.broadcast(SuffixAutomaton([(r.item_id, words_of(r.text.encode())) for r in rows], size))
-        found = found.mapInArrow(_search(automaton), found.schema)
+        search, last = _search(automaton), part == parts - 1
+        if last and then:
+            return found.mapInArrow(lambda batches: then(search(batches)), schema or found.schema)
+        found = found.mapInArrow(search, found.schema)
     return found
 
 
@@ -253,13 +259,12 @@ def clean_documents(docs: DataFrame, items: DataFrame, size: int = WINDOW,
                     max_coverage: float = MAX_COVERAGE) -> DataFrame:
     """The documents without benchmark passages; those with too much of them are dropped."""
     rows, columns = shielded(docs, "text")
-    found = find_items(rows, items, size)
-    return found.mapInArrow(_cleaned(max_coverage), found.schema).select(*columns)
+    return find_items(rows, items, size, _cleaned(max_coverage)).select(*columns)
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document inside benchmark items, and the items found."""
     docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
     items = spark.read.parquet(table_path(folder, "benchmark"))
-    return find_items(docs, items).mapInArrow(
-        _summed, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
+    return find_items(docs, items, then=_summed, schema=(
+        "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"))

@@ -17,7 +17,7 @@ from statemood.config import new_run_dir
 from statemood.llm.texts import pieces, utf8
 
 END_ID = 2
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 200_000
 WRITTEN = "doc_id long, n_tokens long, ids array<int>"
 
 # How byte-level vocabularies write bytes: visible ones as the Latin-1 character,
