@@ -109,10 +109,15 @@ def strip_whitespace(c: Column | str) -> Column:
         _col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
 
 
-def english_stopwords() -> list[str]:
-    """Spark ML's default English stop-word list (needs an active session)."""
-    from pyspark.ml.feature import StopWordsRemover
-    return StopWordsRemover.loadDefaultStopWords("english")
+# Stop words, as tokens have them: three or more letters, no apostrophes.
+STOP_WORDS = """
+about above after again ain all and any are because been before being below between both can did does
+doing down during each few for from further had has have having her here hers herself him himself his
+how into its itself just more most myself now once only other our ours ourselves out own same she shes
+should shouldve some such than that thatll the their theirs them themselves then there these they this
+those through too under until very was were what when where which while who whom why will with won you
+youd youll your youre yours yourself yourselves youve
+""".split()
 
 
 def remove_stopwords(tokens: Column | str, stopwords: list[str] | None = None) -> Column:
@@ -120,5 +125,5 @@ def remove_stopwords(tokens: Column | str, stopwords: list[str] | None = None) -
 
     Scoring does not call it: the sentiment features keep every word.
     """
-    words = list(stopwords) if stopwords is not None else english_stopwords()
+    words = STOP_WORDS if stopwords is None else stopwords
     return F.filter(_col(tokens), lambda w: ~w.isin(words))

@@ -103,3 +103,26 @@ def archive_duplicates(archive: DataFrame) -> DataFrame:
             .groupBy("name", "tweet_id")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"))
             .where(F.col("copies") >= 2))
+
+
+def refreshed_counts(archive: DataFrame, items: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The archive with likes and retweets from the latest scrape that has them.
+
+    Scrapes of a post, for any subject, are ordered by their dataset's first
+    successful fetch, then dataset_id and pos. Each count is the last one given,
+    even if lower; without one the archived count stays. Other columns and rows
+    don't change, and neither does a second run.
+    """
+    fetched = fetches.where("http_status = 200").groupBy("dataset_id").agg(
+        F.min("fetched_at").alias("fetched_at"))
+    seen = F.struct("fetched_at", "dataset_id", "pos")
+
+    def last(count: str) -> Column:
+        return F.max_by(count, F.when(F.col(count).isNotNull(), seen))
+
+    latest = (items.where(F.col("id").isNotNull()).select("dataset_id", "pos", "id", "likeCount", "retweetCount")
+              .join(fetched, "dataset_id").groupBy(F.col("id").alias("tweet_id"))
+              .agg(last("likeCount").alias("new_likes"), last("retweetCount").alias("new_retweets")))
+    return archive.join(latest, "tweet_id", "left").withColumns({
+        "likes": F.coalesce("new_likes", "likes"),
+        "retweet_count": F.coalesce("new_retweets", "retweet_count")}).select(archive.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statemood.catalog import Tables
+from statemood.config import new_run_dir
 from statemood.operators import posts, registry
 from statemood.plans import sql_fragments as sq
 
@@ -80,6 +81,14 @@ def archive_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     return posts.archive_duplicates(Tables(spark, folder).tweet_archive)
 
 
+def refresh_post_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the archive anew with up-to-date likes and retweets, and list them."""
+    t = Tables(spark, folder)
+    path = f"{new_run_dir(spark, 'refreshed-archive')}/archive"
+    posts.refreshed_counts(t.tweet_archive, t.tweet_items, t.dataset_fetches).write.parquet(path)
+    return spark.read.parquet(path).select("id", "name", "tweet_id", "likes", "retweet_count")
+
+
 # Reference SQL (DuckDB, tables registered as views) restating the jobs above.
 REGISTRY_STATE_SQL = "WITH" + sq.CATALOG_CTES + """
 SELECT dataset_id, name, status, first_seq, rows FROM cat_reg"""
@@ -135,3 +144,16 @@ GROUP BY tweet_id HAVING count(DISTINCT name) >= 2"""
 ARCHIVED_TWICE_SQL = """
 SELECT name, tweet_id, count(*) AS copies, min(id) AS first_id FROM tweet_archive
 WHERE tweet_id IS NOT NULL GROUP BY name, tweet_id HAVING count(*) >= 2"""
+
+REFRESHED_COUNTS_SQL = """
+WITH fetched AS (SELECT dataset_id, min(fetched_at) AS first_ok FROM dataset_fetches
+                 WHERE http_status = 200 GROUP BY dataset_id),
+seen AS (SELECT i.*, row_number() OVER (ORDER BY first_ok, dataset_id, pos) AS place
+         FROM tweet_items i JOIN fetched USING (dataset_id)),
+latest AS (SELECT id AS tweet_id,
+                  arg_max("likeCount", place) FILTER ("likeCount" IS NOT NULL) AS new_likes,
+                  arg_max("retweetCount", place) FILTER ("retweetCount" IS NOT NULL) AS new_retweets
+           FROM seen GROUP BY id)
+SELECT a.id, a.name, a.tweet_id, coalesce(new_likes, likes) AS likes,
+       coalesce(new_retweets, retweet_count) AS retweet_count
+FROM tweet_archive a LEFT JOIN latest USING (tweet_id)"""

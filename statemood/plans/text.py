@@ -53,6 +53,12 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     return items.select("dataset_id", "pos", tx.tokenize("text").alias("tokens"))
 
 
+def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of each raw post that are not stop words."""
+    items = distinct_items(Tables(spark, folder).tweet_items, ["text"])
+    return items.select("dataset_id", "pos", tx.remove_stopwords(tx.tokenize("text")).alias("tokens"))
+
+
 def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
     """The noun lemma of every distinct token of the raw posts."""
     t = Tables(spark, folder)
@@ -78,6 +84,10 @@ REPLACE_EMOTICONS_SQL = (f"SELECT dataset_id, pos, {sq.replace_emoticons('text')
 MASK_MENTIONS_SQL = f"SELECT dataset_id, pos, {sq.mask_mentions('text')} AS out FROM {_ITEMS}"
 STRIP_SYMBOLS_SQL = f"SELECT dataset_id, pos, {sq.strip_symbols('text')} AS out FROM {_ITEMS}"
 WORDS_SQL = f"SELECT dataset_id, pos, {sq.tokens('text')} AS tokens FROM {_ITEMS}"
+KEPT_WORDS_SQL = f"""
+SELECT dataset_id, pos,
+       list_filter(tokens, lambda w: w NOT IN ({', '.join(sq.q(w) for w in tx.STOP_WORDS)})) AS tokens
+FROM ({WORDS_SQL})"""
 
 _ITEM_DOCS = ("docs AS (SELECT DISTINCT ON (dataset_id, pos) {'d': dataset_id, 'p': pos} AS k, "
               "text AS txt FROM tweet_items)")

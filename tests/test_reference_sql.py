@@ -2,7 +2,7 @@
 
 import pytest
 
-from statemood.plans import batch, datasets, geography, quality, scoring, text
+from statemood.plans import batch, datasets, geography, opinion, quality, scoring, text
 from sqlcheck import diff
 
 CASES = [
@@ -32,6 +32,7 @@ CASES = [
     (text.mask_mentions, text.MASK_MENTIONS_SQL),
     (text.strip_symbols, text.STRIP_SYMBOLS_SQL),
     (text.tokenize, text.WORDS_SQL),
+    (text.remove_stopwords, text.KEPT_WORDS_SQL),
     (text.lemmatize, text.TOKEN_LEMMAS_SQL),
     (text.normalize_text, text.NORMALIZED_TEXT_SQL),
     (scoring.fit_tfidf_vocabulary, scoring.VOCABULARY_SQL),
@@ -47,6 +48,10 @@ CASES = [
     (quality.redelivered_messages, quality.REDELIVERED_MESSAGES_SQL),
     (quality.late_messages, quality.LATE_MESSAGES_SQL),
     (quality.top_authors, quality.TOP_AUTHORS_SQL),
+    (datasets.refresh_post_counts, datasets.REFRESHED_COUNTS_SQL),
+    (opinion.sentiment_terms, opinion.SENTIMENT_TERMS_SQL),
+    (opinion.state_supporters, opinion.STATE_SUPPORTERS_SQL),
+    (opinion.sentiment_shifts, opinion.SENTIMENT_SHIFTS_SQL),
 ]
 
 
