@@ -154,6 +154,26 @@ def test_line_rules(spark, docs, none):
     assert line_rules.judge_documents(none).count() == 0
 
 
+def test_template_lines_are_found_and_copies_keep_theirs(spark):
+    # Pages made up for this test: much template with one line of their own, and edited copies of one text.
+    rnd = random.Random(3)
+
+    def line(n=8):
+        return " ".join("".join(rnd.choices("abcdefgh", k=4)) for _ in range(n))
+
+    template, lines = [line() for _ in range(20)], [line(40) for _ in range(6)]
+    pages = ["\n".join([*template[:9], line(), *template[9:]]) for _ in range(40)]
+    copies = []
+    for i in range(40):
+        words = lines[i % 6].split()
+        words[i % 40] = f"edit{line(1)}"
+        copies.append("\n".join([*lines[:i % 6], " ".join(words), *lines[i % 6 + 1:]]))
+    docs = spark.createDataFrame([(i, t, "h") for i, t in enumerate(pages + copies)], "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in line_rules.judge_documents(docs).collect()}
+    assert all(sorted(got[i].boilerplate) == [k for k in range(21) if k != 9] for i in range(40))
+    assert all(got[i].boilerplate is None and got[i].kept for i in range(40, 80))
+
+
 def test_mix_comes_near_its_targets(spark, docs, none):
     sized, plan, sources = mixing.plan_mix(docs, F.array("source"))
     rows = mixing.with_copies(sized, plan).collect()
