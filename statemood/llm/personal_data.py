@@ -91,33 +91,37 @@ def matches(docs: DataFrame) -> DataFrame:
 
 
 def described(candidates: DataFrame) -> DataFrame:
-    """The kind that a candidate's format speaks for (else null), and its features.
+    """One row for each kind that a candidate's format speaks for, with its features.
 
-    Checksums are no feature: a mistyped card number is still personal.
+    Checksums are no feature: a mistyped card number is still personal. Nor are
+    a phone number's plus and country code: national numbers have neither, so
+    phone numbers are described by their last ten digits.
     """
-    size, match = F.length("digits"), F.col("match")
-    plus = F.col("before").endswith("+")
-    kind = (F.when(F.col("source") == "at", "email")
-            .when(match.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), "ip")
-            .when(size.between(10, 15) & (plus | match.contains("(")), "phone")
-            .when(size.between(14, 19), "card"))
+    size, match, phone = F.length("digits"), F.col("match"), F.col("kind") == "phone"
+    kinds = (F.when(F.col("source") == "at", F.array(F.lit("email")))
+             .when(match.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), F.array(F.lit("ip")))
+             .otherwise(F.array_compact(F.array(F.when(size.between(10, 15), "phone"),
+                                                F.when(size.between(14, 19), "card")))))
+    shown = F.when(phone, F.regexp_extract(match, "(?:[0-9][^0-9]*){9}[0-9]$", 0)).otherwise(match)
+    before = F.regexp_replace("before", r"[+(]+$", "")
 
     def count(pattern: str) -> Column:
-        return F.regexp_count(match, F.lit(pattern))
+        return F.regexp_count(shown, F.lit(pattern))
 
     flags = {
         "letter_before": F.col("before").rlike(r"[\p{L}_]$"), "letter_after": F.col("after").rlike(r"^[\p{L}_]"),
-        "plus": plus, "assigned": F.col("before").rlike(r"[=:/#\"'] ?[\w\"']*$"),
+        "assigned": before.rlike(r"[=:/#\"'] ?[\w\"']*$"),
         "host": match.rlike(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
     }
-    numbers = {"length": F.least(F.length("match"), F.lit(100)), "n_digits": F.least(size, F.lit(100)),
+    numbers = {"length": F.least(F.length(shown), F.lit(100)),
+               "n_digits": F.when(phone, F.greatest(size, F.lit(11))).otherwise(F.least(size, F.lit(100))),
                "groups": count("[0-9]+"), "dots": count(r"\."), "hyphens": count("-"), "spaces": count(" "),
-               "brackets": count(r"[()]"), "kind_no": F.array_position(F.array(*map(F.lit, KINDS)), kind)}
-    return (candidates.withColumn("kind", kind).where("kind IS NOT NULL")
+               "brackets": count(r"[()]"), "kind_no": F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))}
+    return (candidates.withColumn("kind", F.explode(kinds))
             .withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in {**flags, **numbers}.items()}))
 
 
-FEATURES = ["letter_before", "letter_after", "plus", "assigned", "host", "length", "n_digits", "groups", "dots",
+FEATURES = ["letter_before", "letter_after", "assigned", "host", "length", "n_digits", "groups", "dots",
             "hyphens", "spaces", "brackets", "kind_no"]
 
 
@@ -162,17 +166,22 @@ def personal_spans(docs: DataFrame) -> DataFrame:
             .select("doc_id", "text_hash", F.col("source").alias("kind"), "start", "end", F.lit(True).alias("base")))
     loose = described(found.where(~F.col("source").isin(KINDS)))
     columns = [*loose.columns]
-    # Along each text, does a strict span reach into the candidate?
     beside = loose.select(*columns, F.lit(False).alias("strict")).unionByName(
-        base.select("doc_id", "text_hash", "start", "end", F.lit(True).alias("strict")), allowMissingColumns=True)
-    text = "partition by doc_id, text_hash order by start"
-    met = F.expr(f"coalesce(max(if(strict, end, null)) over ({text} range between unbounded preceding and current row)"
-                 " > start, false)") | F.expr(
-        f"coalesce(min(if(strict, start, null)) over ({text} range between current row and unbounded following)"
-        " < end, false)")
-    candidates = kept(beside.withColumn("known", met).where("NOT strict").drop("strict"), "described")
+        base.select("doc_id", "text_hash", "kind", "start", "end", F.lit(True).alias("strict")), allowMissingColumns=True)
+
+    def met(per: str) -> Column:
+        """Along each text, does a strict span reach into the candidate?"""
+        text = f"partition by {per} order by start"
+        return F.expr(f"coalesce(max(if(strict, end, null)) over ({text} range between unbounded preceding and current row)"
+                      " > start, false)") | F.expr(
+            f"coalesce(min(if(strict, start, null)) over ({text} range between current row and unbounded following)"
+            " < end, false)")
+
+    # What a strict rule knows as another kind is neither an example nor a choice.
+    candidates = kept(beside.withColumns({"known": met("doc_id, text_hash, kind"), "taken": met("doc_id, text_hash")})
+                      .where("NOT strict AND (known OR NOT taken)").drop("strict", "taken"), "described")
     added = (selected(candidates).withColumn("reach", F.expr(
-                 "max(end) over (partition by doc_id, text_hash order by start, end desc, source "
+                 "max(end) over (partition by doc_id, text_hash order by start, end desc, source, kind "
                  "rows between unbounded preceding and 1 preceding)"))
              .where("reach IS NULL OR reach <= start")
              .select("doc_id", "text_hash", "kind", "start", "end", F.lit(False).alias("base")))

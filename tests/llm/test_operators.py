@@ -239,6 +239,20 @@ def test_personal_data_rules(spark, none):
     assert personal_data.list_personal_data(none).count() == 0
 
 
+def test_national_phone_numbers_are_found(spark):
+    # Numbers made up for this test: known ones with a plus, national ones, and order numbers.
+    rnd = random.Random(5)
+    texts = []
+    for i in range(300):
+        area, end = rnd.randint(200, 999), rnd.randint(1000, 9999)
+        texts.append([f"call +1 ({area}) 555-{end} now", f"call +1-{area}-555-{end} now", f"order {rnd.randint(10**11, 10**12)} came"][i % 3])
+    national = ["call (555) 123-4567 now", "call 555-123-4567 now", "call 1-800-555-0199 now"]
+    docs = spark.createDataFrame(list(enumerate(texts + national)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.list_personal_data(docs).collect()}
+    assert [got[i] for i in (300, 301, 302)] == ["phone:6:19", "phone:5:17", "phone:5:19"]
+    assert not any(got[i] for i in range(2, 300, 3))
+
+
 def test_toxicity_is_learned(spark, none):
     # Labels made up for this test: texts with one of two invented insults.
     rnd = random.Random(1)
