@@ -55,7 +55,7 @@ def features(text: bytes, insults: set[bytes], learned: dict[bytes, float], you:
     disguised = sum(w in insults for w in text.translate(_DISGUISED).split()) - len(bad)
     n, size = len(words), len(text)
     capitals = size - len(text.translate(None, _UPPER))
-    shouted = sum(w.isupper() and len(w) > 2 for w in text.split()) if capitals > n else 0
+    shouted = sum(w.isupper() and len(w) > 2 for w in text.split()) if capitals else 0
     return [math.log1p(n), len(bad), len(bad) / n, sum(weights), sum(weights) / n, near / n,
             max(0, disguised) / n, capitals / size, shouted / n,
             (size - len(text.translate(None, _MARKS))) / size, text.count(b"!") / size]

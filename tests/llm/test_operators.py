@@ -266,6 +266,12 @@ def test_toxicity_is_learned(spark, none):
     assert toxicity.score_documents(none, docs.select("doc_id", "toxic")).count() == 0
 
 
+def test_few_shouted_words_count_in_a_long_text():
+    # An insult made up for this test.
+    text = b"quiet words " * 100 + b"YOU FOOL"
+    assert toxicity.features(text, set(), {}, set())[toxicity.FEATURES.index("shouted")] == 2 / 202
+
+
 def test_token_files_round_trip(spark, docs, none):
     from tokenizers import Tokenizer
     path = tempfile.mkdtemp(prefix="tokens-test-") + "/ids"
