@@ -161,7 +161,7 @@ def _search(automaton) -> Callable:
                 found, names = scan(words_of(text))
                 if found:
                     spans[i] = spans[i] + found
-                    items[i] = items[i] + sorted(names)
+                    items[i] = items[i] + sorted(n for n in names if n is not None)
             at = batch.schema.get_field_index("spans")
             yield (batch.set_column(at, "spans", pa.array(spans, pa.list_(pa.int32())))
                    .set_column(at + 1, "items", pa.array(items, pa.list_(pa.string()))))
@@ -175,12 +175,12 @@ def find_items(docs: DataFrame, items: DataFrame, size: int = WINDOW,
     A window is ``size`` consecutive words of an item, or a shorter item as a
     whole. ``spans`` holds the starts and ends of the words inside occurring
     windows, in turn (they may overlap), ``items`` the item_ids as text. Items
-    without words never occur. Null texts have no words. Columns of docs named
+    without words never occur; those without an item_id give spans only. Null texts have no words. Columns of docs named
     spans or items are replaced; repeated rows stay. ``then`` may turn the
     found batches into others, of ``schema`` if it differs, in the same workers.
     """
     sc = docs.sparkSession.sparkContext
-    items = items.select(F.col("item_id").cast("string"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
+    items = items.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + total // AUTOMATON_BYTES
     found = docs.drop("spans", "items").withColumns(

@@ -272,6 +272,14 @@ def test_few_shouted_words_count_in_a_long_text():
     assert toxicity.features(text, set(), {}, set())[toxicity.FEATURES.index("shouted")] == 2 / 202
 
 
+def test_benchmark_items_without_id_are_searched(spark):
+    docs = spark.createDataFrame([(1, "before the hidden answer after")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "hidden answer"), ("a", "the")], "item_id string, text string")
+    found = contamination.find_items(docs, items).first()
+    assert contamination.hit_words(found.spans, 5).tolist() == [False, True, True, True, False]
+    assert found["items"] == ["a"]
+
+
 def test_token_files_round_trip(spark, docs, none):
     from tokenizers import Tokenizer
     path = tempfile.mkdtemp(prefix="tokens-test-") + "/ids"
