@@ -30,7 +30,7 @@ GENERATORS = {
     "solid": r"[0-9]{10,}+",
     "at": r"(?<![^\s@])[^\s@]++@[^\s@]++",
 }
-# Candidates that the trees learn from, at most.
+# Candidates that the trees learn from, about; rare kinds may add up to half as many.
 MAX_EXAMPLES = 20_000
 # Candidates are chosen from the score that this share of known cases reaches.
 RECALL = 0.9
@@ -131,15 +131,21 @@ def selected(candidates: DataFrame) -> DataFrame:
     ``known`` says that a strict rule has matched inside the candidate. Other
     candidates are unlabelled, not clean: the trees learn how known ones look
     and where they stand, and each kind's threshold is the score that RECALL of
-    the known ones in a held-out part reach. Kinds with fewer than ten known
+    all known ones outside the examples reach. Kinds with fewer than ten known
     cases there, or tables without unknown candidates, select nothing.
     """
-    total = candidates.count()
+    counts = candidates.groupBy("kind", "known").count().collect()
+    total = sum(r["count"] for r in counts)
     draw = F.pmod(F.xxhash64("doc_id", "text_hash", "start"), F.lit(1_000_000))
-    share = int(1_000_000 * min(1, MAX_EXAMPLES / max(1, total)))
-    sample = kept(candidates.where(draw < share).withColumn("held_out", draw % 3 == 0), "candidates").coalesce(4)
+    limit = F.lit(0)
+    for r in counts:
+        # However many others there are, each kind has known and unknown examples.
+        share = min(1, max(MAX_EXAMPLES / total, MAX_EXAMPLES / (4 * len(KINDS)) / r["count"]))
+        limit = F.when((F.col("kind") == r.kind) & (F.col("known") == r.known), int(1_000_000 * share)).otherwise(limit)
+    example = (draw < limit) & (draw % 3 != 0)
+    sample = kept(candidates.where(example), "candidates").coalesce(4)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    learn = vectors.transform(sample.where("NOT held_out")).withColumn("label", F.col("known").cast("double"))
+    learn = vectors.transform(sample).withColumn("label", F.col("known").cast("double"))
     if learn.select("label").distinct().count() < 2:
         return candidates.where("false")
     trees = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=1).fit(learn)
@@ -148,7 +154,7 @@ def selected(candidates: DataFrame) -> DataFrame:
         raised = trees.transform(vectors.transform(rows))
         return raised.withColumn("score", vector_to_array("probability")[1])
 
-    least = (scored(sample.where("held_out AND known")).groupBy("kind")
+    least = (scored(candidates.where(F.col("known") & ~example)).groupBy("kind")
              .agg(F.count("*").alias("cases"), F.percentile("score", F.lit(1 - RECALL)).alias("least"))
              .where("cases >= 10").select("kind", "least"))
     return (scored(candidates.where("NOT known")).join(F.broadcast(least), "kind")

@@ -253,6 +253,17 @@ def test_national_phone_numbers_are_found(spark):
     assert not any(got[i] for i in range(2, 300, 3))
 
 
+def test_many_long_numbers_leave_addresses_found(spark, monkeypatch):
+    # Addresses and numbers made up for this test.
+    monkeypatch.setattr(personal_data, "MAX_EXAMPLES", 1000)
+    rnd = random.Random(6)
+    texts = [f"mail {''.join(rnd.choices('abcdefgh', k=6))}@mail.example now" for _ in range(200)]
+    texts += [" ".join(str(rnd.randint(10**13, 10**14)) + " ;" for _ in range(100)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "mail abcdeé@mail.example now"])), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.list_personal_data(docs).collect()}
+    assert got[260] == "email:5:24"
+
+
 def test_toxicity_is_learned(spark, none):
     # Labels made up for this test: texts with one of two invented insults.
     rnd = random.Random(1)
