@@ -59,3 +59,29 @@ def kept(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """A table that each step of a job writes anew, in a shared folder of its own."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.folder = new_run_dir(spark, label)
+        self.written = 0
+
+    def _remove(self, path: str) -> None:
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df``, which may read the last version, and remove that version afterwards."""
+        path = f"{self.folder}/{self.written}"
+        df.write.option("compression", "zstd").parquet(path)
+        if self.written:
+            self._remove(f"{self.folder}/{self.written - 1}")
+        self.written += 1
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Remove the folder when nothing reads the table any more."""
+        self._remove(self.folder)
