@@ -9,34 +9,25 @@ and a place from which nothing fits is never tried again.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
-import struct
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from statemood.catalog import table_path
-from statemood.llm.texts import pieces
+from statemood.llm.texts import Remembered, packed_ids, pieces
 
 SPACE = "▁"  # how pieces write a space
 GAP = "\0"  # stands between segments that are matched together
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 64 << 20
 MAX_PAIRS = 500_000
 
 
-def pack(ids: list[int]) -> bytes:
-    """Ids as little-endian 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class PieceEncoder:
     """Ids of texts for one byte-pair model, equal to those of the sentencepiece library.
 
@@ -69,8 +60,7 @@ class PieceEncoder:
         self.matcher.make_automaton()
         self.segments = self._borders()
         self.fitting: dict[int, bool] = {}
-        self.known: dict[str, bytes] = {}
-        self.room = CACHE_BYTES
+        self.remembered = Remembered(CACHE_BYTES)
 
     def _borders(self) -> re.Pattern:
         letters = "".join(re.escape(p) for p in self.ids if len(p) == 1 and p != SPACE)
@@ -131,7 +121,7 @@ class PieceEncoder:
 
     def encode_segments(self, segments: list[str]) -> dict[str, bytes]:
         """Ids of different segments, longest matches of all in one pass; most need no stepping back."""
-        strange = {s: pack([self.byte_ids[b] for b in s.encode()])
+        strange = {s: packed_ids([self.byte_ids[b] for b in s.encode()])
                    for s in segments if len(s) == 1 and s not in self.ids}
         segments = [s for s in segments if s not in strange]
         if not segments:
@@ -150,22 +140,26 @@ class PieceEncoder:
         borders = np.searchsorted(owner, np.arange(len(segments) + 1)).tolist()
         packed = ids.astype("<u4").tobytes()
         return strange | {
-            s: pack(self.search(s)) if n in bad else packed[4 * a:4 * b]
+            s: packed_ids(self.search(s)) if n in bad else packed[4 * a:4 * b]
             for n, (s, a, b) in enumerate(zip(segments, borders, borders[1:]))}
 
+    def encode_new(self, segments: list[str]) -> tuple[dict[str, bytes], dict[str, bytes]]:
+        """Ids of segments, first without a final full stop or comma; it is put back where it fits as it is."""
+        ends = {s: s[:-1] for s in segments if len(s) > 1 and s[-1] in ".," and s[-2].isalpha()}
+        known = self.remembered.known
+        found = self.encode_segments(list({
+            *(s for s in segments if s not in ends), *(s for s in ends.values() if s not in known)}))
+        whole = {}
+        for segment, stem in ends.items():
+            ids, end = found.get(stem) or known[stem], self.ids.get(segment[-1])
+            if end is not None and self.fits(int.from_bytes(ids[-4:], "little") << 32 | end):
+                whole[segment] = ids + packed_ids([end])
+        return found, whole | self.encode_segments([s for s in ends if s not in whole])
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without begin and end, as little-endian 32-bit integers."""
-        cut = [self.segments.findall(t) for t in self.processor.normalize(texts)]
-        known = self.known
-        new = [s for s in set().union(*cut) if s not in known]
-        if new:
-            found = self.encode_segments(new)
-            if self.room > 0:
-                self.room -= sum(map(len, found)) + sum(map(len, found.values())) + 200 * len(found)
-                known |= found
-            else:
-                known = found | {s: known[s] for s in set().union(*cut) if s in known}
-        return [b"".join(map(known.__getitem__, own)) for own in cut]
+        return self.remembered.join([self.segments.findall(t) for t in self.processor.normalize(texts)],
+                                    self.encode_new)
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
@@ -179,45 +173,36 @@ def _encoder(path: str) -> PieceEncoder:
 
 
 def encode_pieces(docs: DataFrame, model: str, ends: bool = True) -> DataFrame:
-    """doc_id and ids (array<int>) of each text, as the sentencepiece library gives them.
+    """doc_id and ids of each text, as the sentencepiece library gives them.
 
-    ``ends`` puts the begin and end ids around them. A null text is an empty
-    one, an empty text has only those two, and texts of any length are encoded
-    whole. Null and repeated doc_ids keep their rows; other columns are ignored.
+    The ids are packed as little-endian 32-bit integers. ``ends`` puts the begin
+    and end ids around them. A null text is an empty one, an empty text has only
+    those two, and texts of any length are encoded whole. Null and repeated
+    doc_ids keep their rows; other columns are ignored.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        first, last = (pack([i]) if ends else b""
+        first, last = (packed_ids([i]) if ends else b""
                        for i in (encoder.processor.bos_id(), encoder.processor.eos_id()))
         for batch in pieces(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = [first + own + last for own in encoder.encode(texts)]
-            offsets = np.cumsum([0, *map(len, ids)]) // 4
-            values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)],
-                ["doc_id", "ids"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+            ids = pa.array([first + own + last for own in encoder.encode(texts)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the text that the ids stand for; null ids give an empty text."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = _encoder(model).processor
-        for batch in batches:
-            ids = batch.column("ids")
-            for at in range(0, len(ids), 256):
-                rows = batch.slice(at, 256)
-                texts = processor.decode([own or [] for own in rows.column("ids").to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("ids"), pa.array(texts, pa.string())],
-                    ["doc_id", "ids", "text"])
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
-
+        from sentencepiece import SentencePieceProcessor
 
-@F.pandas_udf(T.StringType())
-def _ids_sha256(ids: pd.Series) -> pd.Series:
-    return ids.map(lambda own: hashlib.sha256(np.asarray(own, "<u4").tobytes()).hexdigest())
+        processor = SentencePieceProcessor(model_file=model)
+        for batch in pieces(batches, "ids"):
+            ids = [np.frombuffer(own or b"", "<u4").tolist() for own in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("ids"), pa.array(processor.decode(ids), pa.string())],
+                ["doc_id", "ids", "text"])
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
 
 
 def piece_model(name: str = "piece_bpe_32k.model") -> str:
@@ -229,6 +214,6 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again: number and digest of its ids, digest of the decoded text."""
     docs = spark.read.parquet(table_path(folder, "documents"))
     both = decode_pieces(encode_pieces(docs, piece_model()), piece_model())
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       _ids_sha256("ids").alias("ids_sha256"),
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,42 @@ def kept(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def packed_ids(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class Remembered:
+    """Ids of words or other parts of texts, kept for later texts while they fit in ``room`` bytes."""
+
+    # A key, its ids and their place in the table, besides their own bytes.
+    ENTRY_BYTES = 250
+
+    def __init__(self, room: int):
+        self.room = room
+        self.known: dict = {}
+
+    def join(self, texts: list[list], encode: Callable[[list], tuple[dict, dict]]) -> list[bytes]:
+        """The ids of each text's parts, joined.
+
+        ``encode`` gives the ids of new parts: those to keep, and those that are
+        quickly put together again and so only serve these texts.
+        """
+        known = self.known
+        lasting, passing = encode([p for p in set().union(*texts) if p not in known])
+        known |= lasting
+        known |= passing
+        out = [b"".join(map(known.__getitem__, own)) for own in texts]
+        for part in passing:
+            del known[part]
+        for part, ids in lasting.items():
+            if self.room > 0:
+                self.room -= self.ENTRY_BYTES + len(part) + len(ids)
+            else:
+                del known[part]
+        return out
+
+
 class Scratch:
     """A table that each step of a job writes anew, in a shared folder of its own."""
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from statemood.catalog import table_path
 from statemood.config import new_run_dir
-from statemood.llm.texts import pieces, utf8
+from statemood.llm.texts import Remembered, packed_ids, pieces, utf8
 
 END_ID = 2
-MAX_CACHED_WORDS = 200_000
+CACHE_BYTES = 192 << 20
 WRITTEN = "doc_id long, n_tokens long, ids array<int>"
 
 # How byte-level vocabularies write bytes: visible ones as the Latin-1 character,
@@ -40,43 +40,43 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.remembered = Remembered(CACHE_BYTES)
         trial = ["the", "straße", "qu", "élève", "wxyzzy", "niño", "x", "überübung"]
         self.direct = [e.ids for e in self.tokenizer.encode_batch(trial, add_special_tokens=False)] == [
-            self._by_model(w.encode()) for w in trial]
+            *self._by_model([w.encode() for w in trial])]
 
-    def _by_model(self, word: bytes) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(_BYTE_LEVEL))]
+    def _by_model(self, words: list[bytes]) -> Iterator[list[int]]:
+        """Ids of words that need no normalisation."""
+        spelled = b"\n".join(words).decode("latin-1").translate(_BYTE_LEVEL).split(chr(_BYTE_LEVEL[10]))
+        for word in spelled:
+            yield [t.id for t in self.tokenizer.model.tokenize(word)]
 
     def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of each word; one that ends in a letter and a full stop or comma is put together."""
+        """Ids of each word."""
+        plain, other = [], []
+        for word in words:
+            (plain if self.direct and _LATIN_WORD.fullmatch(word.decode()) else other).append(word)
+        found = dict(zip(plain, map(packed_ids, self._by_model(plain)))) if plain else {}
+        rest = self.tokenizer.encode_batch([w.decode() for w in other], add_special_tokens=False)
+        return found | {w: packed_ids(e.ids) for w, e in zip(other, rest)}
+
+    def encode_new(self, words: list[bytes]) -> tuple[dict[bytes, bytes], dict[bytes, bytes]]:
+        """Ids of words; one that ends in a letter and a full stop or comma is put together."""
         ends = {w: w[-1:] for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
-        if ends:
-            parts = {w[:-1] for w in ends} | {*ends.values()}
-            parts = {w: self.known[w] for w in parts if w in self.known} | self.encode_words(
-                [w for w in parts if w not in self.known])
-            whole = {w: parts[w[:-1]] + parts[end] for w, end in ends.items()}
-            return whole | self.encode_words([w for w in words if w not in ends])
-        texts = [w.decode() for w in words]
-        plain = [self.direct and _LATIN_WORD.fullmatch(t) is not None for t in texts]
-        rest = iter(self.tokenizer.encode_batch([t for t, p in zip(texts, plain) if not p],
-                                                add_special_tokens=False))
-        return {w: np.array(self._by_model(w) if p else next(rest).ids, "<u4").tobytes()
-                for w, p in zip(words, plain)}
+        known = self.remembered.known
+        parts = {w for w in words if w not in ends} | {
+            p for w, end in ends.items() for p in (w[:-1], end) if p not in known}
+        found = self.encode_words(list(parts))
+
+        def ids(part: bytes) -> bytes:
+            return found[part] if part in found else known[part]
+
+        return found, {w: ids(w[:-1]) + ids(end) for w, end in ends.items()}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         # A special token's name counts only as it is spelled.
-        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        distinct, known = set().union(*words), self.known
-        new = [w for w in distinct if w not in known]
-        if new:
-            found = self.encode_words(new)
-            if len(known) + len(new) <= MAX_CACHED_WORDS:
-                known |= found
-            else:  # frequent words are known by now
-                known = found | {w: known[w] for w in distinct if w in known}
-        return [b"".join(map(known.__getitem__, own)) for own in words]
+        return self.remembered.join([(t if b"<|" in t else t.lower()).split() for t in texts], self.encode_new)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

@@ -6,6 +6,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from statemood.llm import sentencepieces
+from statemood.llm.texts import packed_ids
 
 
 @pytest.fixture(scope="module")
@@ -27,13 +28,13 @@ def odd_texts():
 
 def test_ids_equal_the_librarys(model, library, monkeypatch):
     texts = odd_texts()
-    want = [sentencepieces.pack(ids) for ids in library.encode(texts)]
+    want = [packed_ids(ids) for ids in library.encode(texts)]
     encoder = sentencepieces.PieceEncoder(model)
     assert encoder.encode(texts) == want
     # With no room to remember segments, and pairs forgotten all the time.
     monkeypatch.setattr(sentencepieces, "MAX_PAIRS", 10)
     encoder = sentencepieces.PieceEncoder(model)
-    encoder.room = 0
+    encoder.remembered.room = 0
     assert [encoder.encode([t])[0] for t in texts[:500]] == want[:500]
 
 
@@ -49,6 +50,6 @@ def test_documents_are_encoded_and_decoded_whole(spark, model, library):
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, segments array<int>").repartition(3)
     got = sentencepieces.decode_pieces(sentencepieces.encode_pieces(docs, model), model).collect()
     ids = [library.encode(t or "", add_bos=True, add_eos=True) for _, t, *_ in rows]
-    want = [(doc_id, own, library.decode(own)) for (doc_id, *_), own in zip(rows, ids)]
-    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+    want = [(doc_id, packed_ids(own), library.decode(own)) for (doc_id, *_), own in zip(rows, ids)]
+    assert sorted(repr((r.doc_id, bytes(r.ids), r.text)) for r in got) == sorted(map(repr, want))
     assert sentencepieces.encode_pieces(docs.where("false"), model).count() == 0
