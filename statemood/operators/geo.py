@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statemood.functions.address import address_parts
+from statemood.operators.joins import fresh_key
 
 US_COUNTRY = "United States"
 
@@ -40,10 +41,12 @@ def geocode(df: DataFrame, top_hits: DataFrame, location_col: str = "user_locati
     """Attach latitude, longitude, state_1, state_2 and country from the top hit.
 
     The location must equal the hit's query exactly; null or empty locations
-    match nothing, and a miss leaves all five columns null.
+    match nothing, and a miss leaves all five columns null. Where the gazetteer
+    is too large to broadcast, a location that most posts share is split over
+    several tasks.
     """
     hits = top_hits.select(
-        F.col("query").alias("_geo_query"),
+        fresh_key("query").alias("_geo_query"),
         F.col("lat").alias("latitude"), F.col("lon").alias("longitude"),
         address_parts("display_name").alias("_geo_parts"))
     loc = F.col(location_col)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statemood.functions.timeparse import DEFAULT_ZONE, to_local_time
+from statemood.operators.joins import measured
 
 # Raw field -> archive column. user_name holds the handle and
 # user_screen_name the display name, as in the archive this feeds.
@@ -84,6 +85,36 @@ def first_seen_posts(items: DataFrame, datasets: DataFrame,
                          F.col("item.pos").alias("pos"), "item")
 
 
+def first_seen_keys(items: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Where each post id of a subject first occurs: name, tweet_id, dataset_id, pos.
+
+    The order is that of ``first_seen_posts``; only keys are read and shuffled.
+    """
+    keyed = items.where(has_post_id()).select("dataset_id", "pos", "id").join(datasets, "dataset_id")
+    place = F.min(F.struct("first_ok_at", "dataset_id", "pos")).alias("place")
+    return keyed.groupBy("name", F.col("id").alias("tweet_id")).agg(place).select(
+        "name", "tweet_id", "place.dataset_id", "place.pos")
+
+
+def unarchived_posts(items: DataFrame, datasets: DataFrame, archive: DataFrame) -> DataFrame:
+    """The flattened first occurrence of each post of ``datasets`` that the archive lacks.
+
+    Posts are chosen by their keys alone. With the keys of a usual run, which
+    are few beside the archive, neither the archive nor any post's text that
+    is not new is shuffled: both tables are filtered where they are read.
+    """
+    firsts, small = measured(first_seen_keys(items, datasets), "first-seen")
+    if small:
+        keys = F.broadcast(firsts.select("name", "tweet_id"))
+        known = archive.select("name", "tweet_id").join(keys, ["name", "tweet_id"], "left_semi")
+        fresh = F.broadcast(not_archived(firsts, known))
+    else:
+        fresh = not_archived(firsts, archive)
+    rows = items.select("dataset_id", "pos", *flat_columns()).drop("tweet_id").join(fresh, ["dataset_id", "pos"])
+    # A dataset that landed twice has each post twice.
+    return rows.dropDuplicates(["name", "tweet_id"])
+
+
 def not_archived(posts: DataFrame, archive: DataFrame) -> DataFrame:
     """Posts whose (name, tweet_id) is not yet in the archive (anti join)."""
     keys = archive.select("name", "tweet_id").where(F.col("tweet_id").isNotNull())

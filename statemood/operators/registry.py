@@ -141,3 +141,11 @@ def fetched_datasets(catalog: DataFrame) -> DataFrame:
     """Datasets with at least one successful fetch: dataset_id, name, first_ok_at."""
     return catalog.where(F.col("first_ok_at").isNotNull() & F.col("name").isNotNull()).select(
         "dataset_id", "name", "first_ok_at")
+
+
+def archived_datasets(status_log: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Datasets marked fetched that were fetched successfully: dataset_id, name, first_ok_at."""
+    done = registry_state(status_log).where(F.col("status") == FETCHED).select("dataset_id", "name")
+    ok = fetches.where(F.col("http_status") == HTTP_OK).groupBy("dataset_id").agg(
+        F.min("fetched_at").alias("first_ok_at"))
+    return done.join(ok, "dataset_id")

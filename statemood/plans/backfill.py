@@ -8,6 +8,8 @@ name ('hashtag_<subject>_...'), and each row becomes a JSON post message on
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,11 @@ def as_records(messages: DataFrame) -> DataFrame:
 
 
 def run_backfill(spark: SparkSession, csv_path: str, states: DataFrame,
-                 topics: FolderTopics | KafkaTopics, write_id: str = "backfill") -> DataFrame:
-    """Read the CSV files, publish their messages and return the messages."""
+                 topics: FolderTopics | KafkaTopics, write_id: str | None = None) -> DataFrame:
+    """Read the CSV files, publish their messages and return the messages.
+
+    To repeat a load that may have failed, give both attempts the same ``write_id``.
+    """
     messages = backfill_messages(read_posts_csv(spark, csv_path), states)
-    topics.publish(as_records(messages), write_id)
+    topics.publish(as_records(messages), write_id or f"backfill-{uuid.uuid4().hex[:12]}")
     return messages

@@ -14,8 +14,8 @@ again appends exactly what one clean run appends:
   datasets being processed (unchanged until they are marked), and reused on
   rerun, so archive ids and messages are stable across attempts;
 * the archive append anti-joins the staged rows against the archive;
-* messages and quarantined items are written to per-run folders that a rerun
-  overwrites;
+* messages are written under the run's key, where the first whole write stands,
+  and quarantined items to a folder of the run that a rerun overwrites;
 * datasets are marked fetched last, and never twice;
 * a run that was staged but not closed is finished first, under its own key, so
   its messages are published even if new datasets have arrived since.
@@ -23,6 +23,7 @@ again appends exactly what one clean run appends:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,38 +36,33 @@ from statemood.sources import tables
 from statemood.sources.storage import is_complete, path_exists, subfolders, write_marker
 from statemood.sources.topics import FolderTopics, KafkaTopics
 
+RECOVERY = "lost-"  # starts the keys of runs that recover posts
 STEPS = ("register", "stage", "quarantine", "archive", "publish", "mark_done")
 
 
-def new_archive_rows(scrape_runs: DataFrame, status_log: DataFrame, fetches: DataFrame,
-                     items: DataFrame, archive: DataFrame, geo_hits: DataFrame,
-                     zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The archive rows (without ids) that one ingest run appends.
+def archive_rows(datasets: DataFrame, items: DataFrame, archive: DataFrame, geo_hits: DataFrame,
+                 zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The archive rows (without ids) of the posts in ``datasets`` that the archive lacks.
 
     Returns name, tweet_id, the archive's post, author and location columns
     and status 0, plus ``dataset_id`` of the occurrence kept.
     """
-    catalog = registry.dataset_catalog(status_log, scrape_runs, fetches)
-    todo = registry.datasets_to_process(catalog)
-    firsts = posts.first_seen_posts(items, todo)
-    fresh = posts.not_archived(firsts, archive)
-    a = "item.author."
-    rows = fresh.select(
-        "name", "tweet_id", "dataset_id",
-        to_local_time("item.createdAt", zone).alias("created_at"),
-        F.col("item.text").alias("tweet"),
-        F.col("item.likeCount").alias("likes"),
-        F.col("item.retweetCount").alias("retweet_count"),
-        F.col(a + "id").alias("user_id"), F.col(a + "userName").alias("user_name"),
-        F.col(a + "name").alias("user_screen_name"),
-        F.col(a + "description").alias("user_description"),
-        to_local_time(a + "createdAt", zone).alias("user_join_date"),
-        F.col(a + "followers").alias("user_followers_count"),
-        F.col(a + "location").alias("user_location"))
+    rows = posts.unarchived_posts(items, datasets, archive).select(
+        "name", "tweet_id", "dataset_id", to_local_time("created_at_text", zone).alias("created_at"),
+        "tweet", "likes", "retweet_count", "user_id", "user_name", "user_screen_name", "user_description",
+        to_local_time("user_join_text", zone).alias("user_join_date"), "user_followers_count", "user_location")
     located = geo.geocode(rows, geo.top_geocode_hits(geo_hits))
     return located.withColumn("status", F.lit(0))
 
 
+def new_archive_rows(scrape_runs: DataFrame, status_log: DataFrame, fetches: DataFrame,
+                     items: DataFrame, archive: DataFrame, geo_hits: DataFrame,
+                     zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The archive rows that one ingest run appends, those of all pending, fetched datasets."""
+    todo = registry.datasets_to_process(registry.dataset_catalog(status_log, scrape_runs, fetches))
+    return archive_rows(todo, items, archive, geo_hits, zone)
+
+
 def post_messages(rows: DataFrame, states: DataFrame) -> DataFrame:
     """Messages for US posts with a resolved state, routed to their own subject.
 
@@ -148,15 +144,16 @@ class IngestJob:
 
     def stage(self) -> DataFrame:
         """Compute and keep this run's new archive rows (reused on rerun)."""
+        return self._staged(registry.datasets_to_process(self.catalog()))
+
+    def _staged(self, datasets: DataFrame) -> DataFrame:
         rows_dir, sets_dir = self._stage_dir("rows"), self._stage_dir("datasets")
         if not (is_complete(self.spark, rows_dir) and is_complete(self.spark, sets_dir)):
             archive = self.archive()
-            rows = new_archive_rows(self.scrape_runs, self.registry_log(), self.fetches,
-                                    self.items, archive, self.geo_hits, self.zone)
+            rows = archive_rows(datasets, self.items, archive, self.geo_hits, self.zone)
             tables.with_archive_ids(rows, archive).write.mode("overwrite").parquet(rows_dir)
-            todo = registry.datasets_to_process(self.catalog())
-            todo.select("dataset_id", "name").write.mode("overwrite").parquet(sets_dir)
-        return self.spark.read.parquet(rows_dir)
+            datasets.select("dataset_id", "name").write.mode("overwrite").parquet(sets_dir)
+        return self.staged_rows()
 
     def staged_rows(self) -> DataFrame:
         return self.spark.read.parquet(self._stage_dir("rows"))
@@ -208,10 +205,35 @@ class IngestJob:
         """Take runs that stopped after staging to their end."""
         own = self._run_key
         for self._run_key in self.open_runs():
-            for step in (self.quarantine, self.append_archive, self.publish, self.mark_done, self.close):
+            recovery = self._run_key.startswith(RECOVERY)
+            for step in ((self.append_archive, self.publish, self.close) if recovery else
+                         (self.quarantine, self.append_archive, self.publish, self.mark_done, self.close)):
                 step()
         self._run_key = own
 
+    def recover_lost_posts(self, stop_after: str | None = None) -> DataFrame:
+        """Archive and publish posts of datasets marked fetched that never reached the archive.
+
+        That happens when a dataset was marked before its posts were stored. The
+        registry stays as it is. Returns the recovered rows; a run that stopped
+        ('stage' or 'archive' end it early) is finished by the next run of any
+        kind, and with nothing lost there are no rows.
+        """
+        self.finish_open_runs()
+        own, self._run_key = self._run_key, RECOVERY + uuid.uuid4().hex[:12]
+        try:
+            rows = self._staged(registry.archived_datasets(self.registry_log(), self.fetches))
+            if stop_after == "stage":
+                return rows
+            self.append_archive()
+            if stop_after == "archive":
+                return rows
+            self.publish()
+            self.close()
+            return rows
+        finally:
+            self._run_key = own
+
     def run(self, stop_after: str | None = None) -> None:
         """Run the steps in order; ``stop_after`` ends the run early after that step."""
         self.finish_open_runs()

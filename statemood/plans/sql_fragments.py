@@ -206,9 +206,7 @@ RESOLVED_STATE_COLS = ("coalesce(s1.state, s2.state) AS state, "
                        "AS state_code")
 
 
-INGEST_ROWS_CTES = CATALOG_CTES + "," + TOP_HITS_CTE + f""",
-ing_todo AS (SELECT dataset_id, name, first_ok FROM catalog
-             WHERE pending AND first_ok IS NOT NULL),
+UNARCHIVED_ROWS_CTES = f"""
 ing_ranked AS (
   SELECT t.name, i.id AS tweet_id, i.*, row_number() OVER (
            PARTITION BY t.name, i.id ORDER BY t.first_ok, i.dataset_id, i.pos) AS rn
@@ -227,3 +225,7 @@ ing_flat AS (
          struct_extract(author, 'location') AS user_location
   FROM ing_new),
 ingest_rows AS (SELECT r.*, {geocoded('ing_flat')})"""
+
+_DATASET_CTES = CATALOG_CTES + "," + TOP_HITS_CTE + ", ing_todo AS (SELECT dataset_id, name, first_ok FROM catalog"
+INGEST_ROWS_CTES = _DATASET_CTES + " WHERE pending AND first_ok IS NOT NULL)," + UNARCHIVED_ROWS_CTES
+LOST_ROWS_CTES = _DATASET_CTES + " WHERE status = 1 AND first_ok IS NOT NULL)," + UNARCHIVED_ROWS_CTES

@@ -45,24 +45,46 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
-    """The file at ``path`` or those directly below it, without hidden ones."""
+    """The file at ``path`` or all those below it, without hidden files and folders."""
     fs, p = _fs_path(spark, path)
-    return sorted(s.getPath().toString() for s in fs.listStatus(p)
-                  if s.isFile() and not s.getPath().getName().startswith(("_", ".")))
+    root = fs.getFileStatus(p).getPath().toString()
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        file = files.next().getPath().toString()
+        if not any(part.startswith(("_", ".")) for part in file.removeprefix(root).split("/")):
+            found.append(file)
+    return sorted(found)
 
 
 def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, without its line end; '' if it is empty."""
+    """The first line of a UTF-8 file, packed or not, without its line end; '' if it is empty."""
     fs, p = _fs_path(spark, path)
-    java = spark.sparkContext._jvm.java
-    reader = java.io.BufferedReader(java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(
+        spark.sparkContext._jsc.hadoopConfiguration()).getCodec(p)
+    stream = fs.open(p)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
+        codec.createInputStream(stream) if codec else stream, "UTF-8"))
     try:
         return reader.readLine() or ""
     finally:
         reader.close()
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a written folder its final name; a folder that has the name already stays."""
+    fs, p = _fs_path(spark, target)
+    fs.mkdirs(p.getParent())
+    if not fs.exists(p) and not fs.rename(_fs_path(spark, source)[1], p):
+        raise OSError(f"can't move {source} to {target}")
+
+
+def create_file(spark: SparkSession, path: str):
+    """A new file's output stream, which takes byte arrays."""
+    fs, p = _fs_path(spark, path)
+    return fs.create(p)
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    fs, p = _fs_path(spark, path)
-    fs.create(p).close()
+    create_file(spark, path).close()

@@ -9,12 +9,15 @@ needs the spark-sql-kafka connector on the classpath).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statemood.sources.storage import move_folder, path_exists
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
@@ -35,16 +38,21 @@ def _as_binary(c):
 class FolderTopics:
     """Topics kept as parquet record files below ``root``.
 
-    ``publish`` writes one folder per write id; a retry of the same write
-    replaces only that folder (its own earlier attempt), so a retried batch
-    never duplicates records in the folder form.
+    ``publish`` writes one folder per write id. It gets its name only once it is
+    whole, and the first whole write under an id stands, so a batch that failed
+    after its write and runs again changes nothing that readers may have seen.
     """
     root: str
 
     def publish(self, records: DataFrame, write_id: str) -> None:
         """Write (topic, key, value) records; key and value may be text or binary."""
-        out = records.select("topic", _as_binary("key"), _as_binary("value"))
-        out.write.mode("overwrite").parquet(f"{self.root.rstrip('/')}/write={write_id}")
+        spark, root = records.sparkSession, self.root.rstrip("/")
+        target = f"{root}/write={write_id}"
+        if path_exists(spark, target):
+            return
+        staged = f"{root}/_staged/{write_id}-{uuid.uuid4().hex[:12]}"
+        records.select("topic", _as_binary("key"), _as_binary("value")).write.parquet(staged)
+        move_folder(spark, staged, target)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records written so far: topic, key, value, write."""

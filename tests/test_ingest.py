@@ -239,3 +239,38 @@ def test_broken_dataset_file_is_reported_and_stays_pending(spark):
     job.fetches = successful_fetches(job.fetches, broken)
     job.run()
     assert w.status() == {"d1": 1, "d2": 0}
+
+
+@pytest.mark.parametrize("stop_after", [None, "stage", "archive"])
+def test_lost_posts_are_recovered_once(spark, stop_after):
+    w = World(spark)
+    w.polls += [poll(1, "alpha", 1, "d1", "d2")]
+    w.fetches += [("d1", at(1, 1), 200)]
+    w.items += [item("d1", 0, "t1", 1)]
+    w.job().run()
+    # d1 grows by posts that no run stored although it is marked; d2 is still pending.
+    w.fetches += [("d2", at(1, 2), 500)]
+    w.items += [item("d1", 1, "t2", 2), item("d1", 1, "t2", 2), item("d1", 2, "t2", 3), item("d1", 3, "", 3),
+                item("d1", 4, "t4", 4, "Nowhere"), item("d2", 0, "t5", 5)]
+    log = w.job().registry_log().count()
+    w.job().recover_lost_posts(stop_after)
+    assert w.job().recover_lost_posts().count() == 0
+    assert w.archive_rows() == [("alpha", "t1", 1), ("alpha", "t2", 2), ("alpha", "t4", 4)]
+    assert w.job().registry_log().count() == log
+    texts = [r.value.decode() for r in w.topics.read(spark).collect()]
+    assert sorted(t.split('"')[3] for t in texts) == ["post t1 is very good", "post t2 is very good"]
+    ids = [r.id for r in w.job().archive().collect()]
+    assert len(set(ids)) == len(ids)
+
+
+def test_new_posts_are_the_same_without_broadcasts(spark, sf001, monkeypatch):
+    from statemood.catalog import Tables
+    from statemood.operators import joins
+    from statemood.plans.batch import ingest_rows
+    t = Tables(spark, sf001)
+    small = sorted(map(repr, ingest_rows(t).collect()))
+    plan = ingest_rows(t)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    assert sorted(map(repr, ingest_rows(t).collect())) == small
+    assert "strategy=broadcast" not in ingest_rows(t)._jdf.queryExecution().optimizedPlan().toString()

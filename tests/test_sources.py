@@ -24,6 +24,21 @@ def test_csv_columns_are_found_at_any_position_without_a_shuffle(spark):
     assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_packed_csv_files_and_subfolders_are_read(spark):
+    import gzip
+    import os
+    folder = tempfile.mkdtemp(prefix="packed-csv-")
+    # Rows made up for this test.
+    os.makedirs(f"{folder}/2023/_temporary")
+    with gzip.open(f"{folder}/2023/a.csv.gz", "wt") as f:
+        f.write('state,tweet\nOhio,"two\nlines"\n')
+    for name in ("b.csv", "2023/_temporary/c.csv", ".d.csv"):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write("tweet,state\nplain,Texas\n")
+    assert sorted(tuple(r) for r in read_posts_csv(spark, folder).collect()) == [
+        ("a.csv.gz", "two\nlines", "Ohio", None), ("b.csv", "plain", "Texas", None)]
+
+
 def counted_plan(spark, sf001):
     from statemood.catalog import Tables
     from statemood.plans.scoring import scorer_for

@@ -140,3 +140,26 @@ def test_csv_backfill_stream_reads_by_header(spark):
         ("posts.alpha", '{"tweet":null,"state":"Ohio","state_code":null}'),
         ("posts.beta", '{"tweet":"beta post","state":"Ohio","state_code":"XX"}'),
     ]
+
+
+def test_a_batch_that_runs_again_counts_once(spark):
+    root = tempfile.mkdtemp(prefix="retry-test-")
+    sinks = ss.ScoreSinks(FolderTopics(f"{root}/scores"), f"{root}/rejects")
+    batch = records(spark, "posts.alpha", 0, [msg("very good day"), msg("not good"), msg("very good day")])
+    write = ss._batch_writer(scorer(spark), sinks, "alpha")
+    for _ in range(2):  # the first attempt fails after its write, when a reader has already seen it
+        write(batch, 0)
+        ss.start_state_counts(sinks.scores.subscribe(spark), f"{root}/counts", f"{root}/ck", NOW).awaitTermination()
+    assert sum(r.messages for r in ss.latest_counts(spark, f"{root}/counts").collect()) == 3
+    assert ss.read_scores(spark, sinks.scores).count() == 3
+
+
+def test_printed_rows_can_be_read_back(spark, capsys, monkeypatch):
+    from statemood.streaming.console import RecordedConsole, print_rows
+    path = f"{tempfile.mkdtemp(prefix='console-test-')}/printed.json"
+    monkeypatch.setattr(RecordedConsole, "BLOCK", 100)
+    rows = spark.range(50).select("id", F.when(F.col("id") > 3, F.repeat(F.lit("é\n\u2028x"), 90)).alias("text"))
+    with RecordedConsole(spark, path) as console:
+        print_rows(rows, console)
+    assert sorted(spark.read.schema(rows.schema).json(path).collect()[4:]) == sorted(rows.collect()[4:])
+    assert capsys.readouterr().out.count("\n") == 50
