@@ -6,7 +6,7 @@ import json
 from collections import deque
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statemood.catalog import table_path
@@ -112,6 +112,44 @@ def pattern_of(sources: Column) -> Column:
     return F.to_json(F.array_sort(F.array_distinct(sources)), {"ignoreNullFields": "false"})
 
 
+def _fill(sized: DataFrame, needs: list[tuple]) -> list[Row]:
+    """How far along the draw each need gets before a document is too large for it.
+
+    A need is (pattern, turn, start, limit, rest): it takes documents from the
+    place ``start`` on, none above ``limit`` words, up to ``rest`` words. Gives
+    the place of the first that doesn't fit (null if all do) and the words still
+    missing there; a need without any such documents gives no row.
+    """
+    needed = F.broadcast(sized.sparkSession.createDataFrame(
+        needs, "pattern string, turn int, start long, limit long, rest long"))
+    rows = (sized.join(needed, "pattern").where("place >= start and size <= `limit`")
+            .withColumn("range", F.shiftright("place", 52)))
+    # Sums over 4,096 ranges of places find the range in which each need ends ...
+    key = ["pattern", "turn", "rest"]
+    before = F.coalesce(F.sum("size").over(Window.partitionBy(key).orderBy("range").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = rows.groupBy(*key, "range").agg(F.sum("size").alias("size")).withColumn("before", before)
+    ends = ranges.where("before <= rest and rest < before + size").drop("size")
+    # ... and only that range's documents are put in order.
+    reached = F.col("before") + F.sum("size").over(Window.partitionBy(key).orderBy("place"))
+    inside = (rows.join(F.broadcast(ends), [*key, "range"]).groupBy(*key, "before", "place")
+              .agg(F.sum("size").alias("size")).withColumn("reached", reached)
+              .groupBy(*key, "before").agg(
+                  F.min(F.when(F.col("reached") > F.col("rest"), F.col("place"))).alias("blocked"),
+                  F.max(F.when(F.col("reached") <= F.col("rest"), F.col("reached"))).alias("reached"))
+              .select(*key, "blocked", F.coalesce("reached", "before").alias("taken")))
+    return (ranges.groupBy(*key).agg(F.sum("size").alias("all"))
+            .join(F.broadcast(inside), key, "left")
+            .select("pattern", "turn", "blocked", (F.col("rest") - F.coalesce("taken", "all")).alias("missing"))
+            .collect())
+
+
+def is_taken(steps: Column, place: Column, size: Column) -> Column:
+    """Whether one of a turn's steps takes a document."""
+    return F.exists(steps, lambda s: (place >= s["start"]) & (size <= s["limit"])
+                    & (s["blocked"].isNull() | (place < s["blocked"])))
+
+
 def draw_plan(sized: DataFrame, routed: dict[str, tuple[int, dict[str | None, int]]]) -> DataFrame:
     """How often to take the documents of each pattern, by their place in the draw.
 
@@ -119,56 +157,50 @@ def draw_plan(sized: DataFrame, routed: dict[str, tuple[int, dict[str | None, in
     what its sources take of them. The sources take turns along the documents in
     the order of ``place``, starting over when all are taken. So a document's
     copies follow from comparing its place with where each source's turn ends,
-    and no document needs to be shuffled or looked up. The last turn adds the
-    one document whose size comes closest to what is still missing.
+    and no document needs to be shuffled or looked up. The last turn passes over
+    documents that are too large for what is missing and goes on with smaller
+    ones, until less than a thousandth of the pattern's words is missing or
+    nothing fits. Then it adds the one document that comes closest, if any does.
     """
-    spark, ends = sized.sparkSession, []
+    spark, turns, needs = sized.sparkSession, {}, []
     for pattern, (size, takes) in routed.items():
         so_far = 0
         for turn, (source, words) in enumerate(takes.items()):
             so_far += words
-            ends.append((pattern, turn, source, so_far // size, so_far % size, turn == len(takes) - 1))
-    turns = F.broadcast(spark.createDataFrame(
-        ends, "pattern string, turn int, source string, whole long, rest long, last boolean"))
-    # Sums over 4,096 ranges of places find the range in which each turn ends ...
-    sized = sized.withColumn("range", F.shiftright("place", 52))
-    sums = sized.groupBy("pattern", "range").agg(F.sum("size").alias("size"))
-    before = "coalesce(sum(size) over (partition by pattern order by range " \
-             "rows between unbounded preceding and 1 preceding), 0)"
-    ranges = (sums.withColumn("before", F.expr(before)).join(turns, "pattern")
-              .where("before <= rest and rest < before + size")
-              .select("pattern", "range", "turn", "rest", "before"))
-    # ... and only that range's documents are put in order.
-    inside = (sized.join(F.broadcast(ranges), ["pattern", "range"])
-              .groupBy("pattern", "turn", "rest", "before", "place").agg(F.sum("size").alias("size"))
-              .withColumn("reached", F.expr(
-                  "before + sum(size) over (partition by pattern, turn order by place)"))
-              .where("reached <= rest").groupBy("pattern", "turn")
-              .agg(F.max("place").alias("cut"), F.max("reached").alias("reached")))
-    # Where a range's first document is too large already, the turn ends before the range.
-    cuts = ranges.join(inside, ["pattern", "turn"], "left").select(
-        "pattern", "turn", F.coalesce("cut", F.when(F.col("range") > -2048, F.shiftleft("range", 52) - 1),
-                                      F.lit(-(1 << 63))).alias("cut"),
-        (F.col("rest") - F.coalesce("reached", "before")).alias("missing")).collect()
-    turns = turns.join(F.broadcast(spark.createDataFrame(
-        cuts, "pattern string, turn int, cut long, missing long")), ["pattern", "turn"])
+            turns[pattern, turn] = {"source": source, "whole": so_far // size, "missing": so_far % size,
+                                    "last": turn == len(takes) - 1, "steps": [], "extra": None}
+            needs.append((pattern, turn, -(1 << 63), (1 << 63) - 1, so_far % size))
+    while needs:
+        asked, needs = {n[:2]: n for n in needs}, []
+        for row in _fill(sized, list(asked.values())):
+            turn, (*_, start, limit, _) = turns[row.pattern, row.turn], asked[row.pattern, row.turn]
+            turn["steps"].append((start, limit, row.blocked))
+            turn["missing"] = row.missing
+            if turn["last"] and row.blocked is not None and row.missing * 1000 > routed[row.pattern][0]:
+                needs.append((row.pattern, row.turn, row.blocked + 1, row.missing, row.missing))
+    steps = "array<struct<start: long, limit: long, blocked: long>>"
+    short = [(p, t["missing"], t["steps"]) for (p, _), t in turns.items() if t["last"] and t["missing"]]
     off = F.abs(F.col("size") - F.col("missing"))
-    extra = (sized.join(F.broadcast(turns.where("last and missing > 0")), "pattern")
-             .where("place > cut").where(off < F.col("missing"))
-             .groupBy("pattern").agg(F.min(F.struct(off, "place")).alias("best"))
-             .select("pattern", F.col("best.place").alias("extra")).collect())
-    extra = spark.createDataFrame(extra, "pattern string, extra long")
-    return (turns.join(F.broadcast(extra), "pattern", "left").groupBy("pattern")
-            .agg(F.array_sort(F.collect_list(F.struct(
-                "turn", "source", "whole", "cut", F.when(F.col("last"), F.col("extra")).alias("extra"))))
-                .alias("turns")))
+    closest = (sized.join(F.broadcast(spark.createDataFrame(short, f"pattern string, missing long, steps {steps}")),
+                          "pattern")
+               .where(off < F.col("missing")).where(~is_taken(F.col("steps"), F.col("place"), F.col("size")))
+               .groupBy("pattern").agg(F.min(F.struct(off, "place")).alias("best"))
+               .select("pattern", F.col("best.place").alias("extra")).collect())
+    extra = {r.pattern: r.extra for r in closest}
+    plans: dict[str, list[tuple]] = {}
+    for (pattern, _), t in turns.items():
+        plans.setdefault(pattern, []).append(
+            (t["source"], t["whole"], t["steps"], extra.get(pattern) if t["last"] else None))
+    return spark.createDataFrame(
+        list(plans.items()),
+        f"pattern string, turns array<struct<source: string, whole: long, steps: {steps}, extra: long>>")
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add ``copies`` (in all) and ``copies_by_source`` to rows that have pattern and place."""
+    """Add ``copies`` (in all) and ``copies_by_source`` to rows that have pattern, place and size."""
     def upto(turn: Column) -> Column:
         place = F.col("place")
-        return (turn["whole"] + (place <= turn["cut"]).cast("long")
+        return (turn["whole"] + is_taken(turn["steps"], place, F.col("size")).cast("long")
                 + F.coalesce((place == turn["extra"]).cast("long"), F.lit(0)))
     taken = F.transform("turns", upto)
     own = F.transform("turns", lambda t, i: F.struct(
@@ -212,7 +244,7 @@ def mix_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     source = F.array(F.col("source").cast("string"))
     _, plan, _ = plan_mix(docs, source)
     rows, columns = shielded(docs, "doc_id", "text", "source")
-    placed = rows.withColumns({"pattern": pattern_of(source), "place": seeded()})
+    placed = rows.withColumns({"pattern": pattern_of(source), "place": seeded(), "size": word_count()})
     return (with_copies(placed, plan).where("copies > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select(*columns))

@@ -195,6 +195,18 @@ def test_draw_can_end_before_the_first_document(spark):
     assert {r.size: r.copies for r in mixing.with_copies(sized, plan).collect()} == {10: 0, 4: 1}
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_a_very_long_document_keeps_the_mix_near_its_target(spark, seed):
+    # Sizes made up for this test; one document holds half of all words, and copies share a place.
+    rnd = random.Random(seed)
+    places = [rnd.randrange(-(1 << 63), 1 << 63) for _ in range(201)]
+    rows = [("p", p, 100) for p in places[:200]] + [("p", places[200], 20_000), ("p", places[0], 100)]
+    sized = spark.createDataFrame(rows, "pattern string, place long, size long")
+    drawn = mixing.with_copies(sized, mixing.draw_plan(sized, {"p": (40_100, {"a": 60_000})})).collect()
+    assert abs(sum(r.copies * r.size for r in drawn) - 60_000) <= 100
+    assert {r.copies for r in drawn} <= {1, 2}
+
+
 def test_shared_documents_are_routed_before_any_is_repeated():
     routes = mixing.route_words([(["a"], 10), (["a", "b"], 10)], {"a": 12, "b": 8})
     assert routes == [{"a": 10}, {"a": 2, "b": 8}]
