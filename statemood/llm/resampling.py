@@ -164,8 +164,9 @@ def resample(docs: DataFrame, target: DataFrame, percent: int, seed: int, longes
     one; a word of any length counts; other columns are ignored.
     """
     gains = bucket_gains(bucket_counts(docs, longest, buckets), bucket_counts(target, longest, buckets))
-    weighed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _weigh(gains, longest), "doc_id long, n_words long, n_features long, weight long")
+    # Written before it is put in order, as finding the ranges would read all texts once more.
+    weighed = kept(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        _weigh(gains, longest), "doc_id long, n_words long, n_features long, weight long"), "weighed")
     order = [F.col("fit").desc(), F.col("score").desc(), F.col("doc_id").asc_nulls_first(), F.col("weight")]
     scored = weighed.withColumns({"score": F.col("weight") + gumbel_noise(seed), "fit": F.col("n_words") >= min_words})
     # Parts are ranges of the order, so a rank is a place in its part after all earlier parts.
