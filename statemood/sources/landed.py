@@ -3,18 +3,20 @@
 Run listings are JSON documents ``{"data": {"items": [...]}}``, one per poll,
 named ``<poll_id>.json`` in a folder per subject (``name=<subject>``).
 Dataset items are JSON arrays, one file ``<dataset_id>.json`` per dataset;
-the position in the array is part of a post's identity, so each file is read
-whole and exploded with its index (files parallelise per file).
+the position in the array is part of a post's identity. Elements are counted per
+part of a file first, so that each task knows the position of its own.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statemood.operators.joins import measured
+
 RUN_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("status", T.StringType()),
     T.StructField("startedAt", T.StringType()), T.StructField("defaultDatasetId", T.StringType()),
@@ -54,17 +56,58 @@ def dataset_file_id(file_name) -> F.Column:
     return F.regexp_extract(file_name, r"^(.*)\.json$", 1)
 
 
-def _parsed_files(spark: SparkSession, path: str, wanted: DataFrame | None,
-                  modified_after: str | None) -> DataFrame:
-    """dataset_id and its items of each file; items are null where it is no JSON array."""
-    reader = spark.read
+def _lines(spark: SparkSession, path: str, wanted: DataFrame | None, modified_after: str | None) -> DataFrame:
+    """Lines of the dataset files: dataset_id, block (where the task's part of the file starts), row, value.
+
+    ``row`` rises by one from line to line of a block.
+    """
+    reader = spark.read.option("lineSep", "\n")
     if modified_after:
         reader = reader.option("modifiedAfter", modified_after)
-    files = reader.text(path, wholetext=True).select(
-        dataset_file_id(F.col("_metadata.file_name")).alias("dataset_id"), "value")
-    if wanted is not None:
-        files = files.join(wanted.select("dataset_id").distinct(), "dataset_id", "left_semi")
-    return files.select("dataset_id", F.from_json("value", T.ArrayType(ITEM_SCHEMA)).alias("items"))
+    lines = reader.text(path).select(
+        dataset_file_id(F.col("_metadata.file_name")).alias("dataset_id"),
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"), "value")
+    return lines if wanted is None else lines.join(wanted.select("dataset_id").distinct(), "dataset_id", "left_semi")
+
+
+def _element() -> Column:
+    """A line without the array's own brackets and commas."""
+    return F.btrim("value", F.lit("[], \t\r"))
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block's first element row and position, and whether its file has one element a line (``by_line``).
+
+    Such a file opens and closes one array, has a comma between elements, and
+    each of its elements is a JSON object of its own.
+    """
+    around = F.when(_element() == "", F.col("value")).otherwise(F.concat(
+        F.regexp_extract("value", r"^[\[,\s]*", 0), F.regexp_extract("value", r"[\],\s]*$", 0)))
+    alone = F.from_json(F.concat(F.lit("["), _element(), F.lit("]")), "array<struct<id:string>>")
+    marks = lines.select("dataset_id", "block", F.when(_element() != "", F.col("row")).alias("row"),
+                         F.coalesce(F.size(alone) == 1, F.lit(False)).alias("whole"),
+                         *[(F.length(around) - F.length(F.replace(around, F.lit(mark), F.lit("")))).alias(name)
+                           for name, mark in (("opened", "["), ("closed", "]"), ("commas", ","))])
+    blocks = marks.groupBy("dataset_id", "block").agg(
+        F.min("row").alias("first_row"), F.max("row").alias("last_row"), F.count("row").alias("elements"),
+        F.bool_and(F.col("whole") | F.col("row").isNull()).alias("whole"),
+        *[F.sum(name).alias(name) for name in ("opened", "closed", "commas")])
+    file = Window.partitionBy("dataset_id")
+    n = F.sum("elements").over(file)
+    no_gaps = (F.col("elements") == 0) | (F.col("last_row") - F.col("first_row") + 1 == F.col("elements"))
+    by_line = (F.bool_and(F.col("whole") & no_gaps).over(file) & (F.sum("opened").over(file) == 1)
+               & (F.sum("closed").over(file) == 1) & (F.sum("commas").over(file) == F.greatest(n - 1, F.lit(0))))
+    before = F.sum("elements").over(file.orderBy("block")) - F.col("elements")
+    return blocks.select("dataset_id", "block", "first_row", before.alias("first_pos"), by_line.alias("by_line"))
+
+
+def _whole_files(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """dataset_id and items of the files that don't have one element a line; items are null where it is no JSON array."""
+    others = blocks.where("NOT by_line").select("dataset_id").distinct()
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "row", "value"))),
+                                    lambda line: line["value"]), "\n")
+    return (lines.join(others, "dataset_id", "left_semi").groupBy("dataset_id").agg(text.alias("text"))
+            .select("dataset_id", F.from_json("text", T.ArrayType(ITEM_SCHEMA)).alias("items")))
 
 
 def broken_datasets(spark: SparkSession, path: str, wanted: DataFrame | None = None,
@@ -74,7 +117,8 @@ def broken_datasets(spark: SparkSession, path: str, wanted: DataFrame | None = N
     Leave their fetches out of an ingest run (``successful_fetches``), and the
     datasets stay pending until their files are downloaded again.
     """
-    return _parsed_files(spark, path, wanted, modified_after).where("items IS NULL").select("dataset_id")
+    lines = _lines(spark, path, wanted, modified_after)
+    return _whole_files(lines, _blocks(lines)).where("items IS NULL").select("dataset_id")
 
 
 def successful_fetches(fetches: DataFrame, broken: DataFrame) -> DataFrame:
@@ -89,9 +133,17 @@ def read_dataset_items(spark: SparkSession, path: str, wanted: DataFrame | None
     ``wanted`` (a ``dataset_id`` column) limits the result to those datasets.
     ``modified_after`` (such as '2024-02-01T00:00:00') skips older files before
     they are opened. Broken files give no posts; ``broken_datasets`` lists them.
+
+    Files with one element a line, as scrapers write them, are read in parts by
+    several tasks; others are put together in one.
     """
-    elements = _parsed_files(spark, path, wanted, modified_after).select(
-        "dataset_id", F.posexplode("items").alias("pos", "item"))
+    lines = _lines(spark, path, wanted, modified_after)
+    blocks, _ = measured(_blocks(lines), "dataset-blocks")
+    by_line = lines.where(_element() != "").join(blocks.where("by_line"), ["dataset_id", "block"]).select(
+        "dataset_id", (F.col("first_pos") + F.col("row") - F.col("first_row")).alias("pos"),
+        F.from_json(_element(), ITEM_SCHEMA).alias("item"))
+    elements = by_line.unionByName(_whole_files(lines, blocks).select(
+        "dataset_id", F.posexplode("items").alias("pos", "item")))
     a = "item.author."
     return elements.select(
         "dataset_id", F.col("pos").cast("int").alias("pos"),

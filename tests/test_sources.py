@@ -91,3 +91,36 @@ def test_model_vocabulary_has_every_term_of_its_posts(spark):
                                   m.ModelSettings(max_iter=1, max_depth=1))
     vocabulary = features.fit_vocabulary(posts, "post_id", "tweet", lexicon, exceptions)
     assert sorted(model.stages[0].vocabulary) == sorted(r.term for r in vocabulary.collect())
+
+
+def test_large_dataset_files_are_read_in_parts(spark):
+    import json
+    from statemood.sources.landed import broken_datasets, read_dataset_items
+    folder = tempfile.mkdtemp(prefix="datasets-")
+    # Posts made up for this test; texts hold what also stands between elements.
+    posts = [{"id": f"{i}", "text": f'}}, {{ [{i}], "x" \n', "author": {"id": f"a{i}"}} for i in range(2000)]
+    lines = [json.dumps(p) for p in posts]
+    files = {"lines": "[\n" + ",\n".join(lines) + "\n]\n", "packed": "[" + ",\r\n".join(lines) + "]",
+             "commas-first": "[" + "\n,".join(lines) + "]", "one-line": json.dumps(posts),
+             "indented": json.dumps(posts, indent=1), "pairs": "[" + ",\n".join(
+                 ",".join(lines[i:i + 2]) for i in range(0, 2000, 2)) + "]",
+             "empty": "[]", "cut": "[\n" + ",\n".join(lines), "no-comma": "[" + "\n".join(lines) + "]"}
+    for name, text in files.items():
+        with open(f"{folder}/{name}.json", "w", newline="") as f:
+            f.write(text)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "20000")
+        rows = read_dataset_items(spark, folder)
+        got = {}
+        for r in rows.collect():
+            got.setdefault(r.dataset_id, []).append((r.pos, r.id, r.text, r.author_id))
+        parts = rows.where("dataset_id = 'lines'").select(F.spark_partition_id()).distinct().count()
+        broken = {r[0] for r in broken_datasets(spark, folder).collect()}
+    finally:
+        spark.conf.set(key, before)
+    want = [(i, p["id"], p["text"], p["author"]["id"]) for i, p in enumerate(posts)]
+    assert set(got) == {"lines", "packed", "commas-first", "one-line", "indented", "pairs"}
+    assert all(sorted(own) == want for own in got.values())
+    assert parts > 4 and broken == {"cut", "no-comma"}
