@@ -56,12 +56,23 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
+def _codec(spark: SparkSession, p):
+    """The codec of a packed file, by its name; None for a plain one."""
+    return spark.sparkContext._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(
+        spark.sparkContext._jsc.hadoopConfiguration()).getCodec(p)
+
+
+def plain_bytes(spark: SparkSession, path: str) -> int:
+    """Length of a file that tasks can read in parts; 0 if it is packed."""
+    fs, p = _fs_path(spark, path)
+    return 0 if _codec(spark, p) else fs.getFileStatus(p).getLen()
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 file, packed or not, without its line end; '' if it is empty."""
     fs, p = _fs_path(spark, path)
     jvm = spark.sparkContext._jvm
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(
-        spark.sparkContext._jsc.hadoopConfiguration()).getCodec(p)
+    codec = _codec(spark, p)
     stream = fs.open(p)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(
         codec.createInputStream(stream) if codec else stream, "UTF-8"))

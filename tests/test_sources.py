@@ -124,3 +124,25 @@ def test_large_dataset_files_are_read_in_parts(spark):
     assert set(got) == {"lines", "packed", "commas-first", "one-line", "indented", "pairs"}
     assert all(sorted(own) == want for own in got.values())
     assert parts > 4 and broken == {"cut", "no-comma"}
+
+
+def test_large_csv_files_are_read_in_parts(spark):
+    import csv
+    folder = tempfile.mkdtemp(prefix="large-csv-")
+    # Cells made up for this test: newlines, quotes and commas where records could seem to start.
+    cells = ["plain", 'a "b"\nOhio,"x"', "two\r\nlines", '"\n"', "", "long\n" * 900, " pad ", "é,\n\n"]
+    for name, end in (("a.csv", "\n"), ("b.csv", "\r\n")):
+        with open(f"{folder}/{name}", "w", newline="") as f:
+            rows = csv.writer(f, lineterminator=end)
+            rows.writerow(["state", "tweet", "n"])
+            rows.writerows([["Ohio", cells[i % 8], i] for i in range(3000)])
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    columns = ("tweet", "state", "state_code", "n")
+    whole = read_posts_csv(spark, folder, columns)
+    try:
+        spark.conf.set(key, "3000")
+        parts = sorted(map(repr, read_posts_csv(spark, folder, columns, part_bytes=10_000).collect()))
+    finally:
+        spark.conf.set(key, before)
+    assert parts == sorted(map(repr, whole.collect())) and len(parts) == 6000
