@@ -42,7 +42,9 @@ def _read_in_parts(spark: SparkSession, files: list[str], schema: T.StructType)
 
     A line starts a record if an even number of quotes stands before it in the
     file. Quotes are added up per part of a file first, so no task sees a whole
-    file. Cells with quotes must be quoted themselves, as CSV writers do.
+    file. Cells with quotes must be quoted themselves, as CSV writers do. Where
+    lines end with a carriage return and a newline, cells get plain newlines,
+    as they do when the file is read whole.
     """
     lines = spark.read.option("lineSep", "\n").text(files).select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"),
@@ -59,14 +61,19 @@ def _read_in_parts(spark: SparkSession, files: list[str], schema: T.StructType)
      .drop("quotes", "before").write.parquet(folder))
     marked = spark.read.parquet(folder)
     # The first lines of a part may continue a record of an earlier one.
-    starts = marked.groupBy("path", "part").agg(F.max("start").alias("last"), F.min("start").alias("first")).select(
+    starts = marked.groupBy("path", "part").agg(
+        F.max("start").alias("last"), F.min("start").alias("first"),
+        F.min_by(F.endswith("value", F.lit("\r")), "row").alias("returns")).select(
         "path", "part", F.min("first").over(Window.partitionBy("path")).alias("header"),
+        F.first("returns").over(parts).alias("returns"),
         F.last("last", ignorenulls=True).over(parts.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"))
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("part", "row", "value"))),
                                     lambda line: line["value"]), "\n")
     records = (marked.join(starts, ["path", "part"]).withColumn("start", F.coalesce("start", "earlier"))
-               .where("start != header").groupBy("path", "file_name", "start")
-               .agg(F.regexp_replace(text, r"\r\z", "").alias("record")).where("record != ''"))
+               .where("start != header").groupBy("path", "file_name", "start", "returns")
+               .agg(F.regexp_replace(text, r"\r\z", "").alias("record")).where("record != ''")
+               .withColumn("record", F.when(F.col("returns"), F.replace("record", F.lit("\r\n"), F.lit("\n")))
+                           .otherwise(F.col("record"))))
     names = ", ".join(f"{f.name} string" for f in schema)
     return records.select("file_name", F.from_csv("record", names, CSV_OPTIONS).alias("cells")).select(
         "file_name", "cells.*")
