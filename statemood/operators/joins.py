@@ -27,3 +27,9 @@ def measured(df: DataFrame, label: str) -> tuple[DataFrame, bool]:
     df.write.parquet(path)
     saved = df.sparkSession.read.schema(df.schema).parquet(path)
     return saved, saved.count() <= MAX_BROADCAST_KEYS
+
+
+def lookup(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as the smaller side of a join: broadcast if it is small, else free to be shuffled anew."""
+    saved, small = measured(df, label)
+    return F.broadcast(saved) if small else saved

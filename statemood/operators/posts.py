@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statemood.functions.timeparse import DEFAULT_ZONE, to_local_time
-from statemood.operators.joins import measured
+from statemood.operators.joins import lookup, measured
 
 # Raw field -> archive column. user_name holds the handle and
 # user_screen_name the display name, as in the archive this feeds.
@@ -121,6 +121,21 @@ def not_archived(posts: DataFrame, archive: DataFrame) -> DataFrame:
     return posts.join(keys, ["name", "tweet_id"], "left_anti")
 
 
+def _author_join(rows: DataFrame, authors: DataFrame, author: str, how: str) -> DataFrame:
+    ids = lookup(authors.select(F.col("user_id").alias("_listed")).distinct(), "authors")
+    return rows.join(ids, F.col(author) == F.col("_listed"), how)
+
+
+def of_authors(rows: DataFrame, authors: DataFrame, author: str) -> DataFrame:
+    """Rows whose ``author`` is a ``user_id`` of ``authors``."""
+    return _author_join(rows, authors, author, "left_semi")
+
+
+def without_authors(rows: DataFrame, authors: DataFrame, author: str) -> DataFrame:
+    """All other rows, those without an author included."""
+    return _author_join(rows, authors, author, "left_anti")
+
+
 def cross_subject_posts(first_seen: DataFrame) -> DataFrame:
     """Post ids kept under two or more subjects, with the number of subjects."""
     return (first_seen.groupBy("tweet_id")

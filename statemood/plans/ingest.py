@@ -90,16 +90,18 @@ class IngestJob:
     ``scrape_runs``, ``fetches``, ``items`` and ``geo_hits`` are the landed
     inputs; the registry log and the archive live at ``paths`` and are read
     afresh by every step. Call ``run()``, or the steps of ``STEPS`` in order.
+    Posts of ``forgotten`` authors (a ``user_id`` column) are left out.
     """
 
     def __init__(self, spark: SparkSession, *, scrape_runs: DataFrame, fetches: DataFrame,
                  items: DataFrame, geo_hits: DataFrame, states: DataFrame,
                  paths: IngestPaths, topics: FolderTopics | KafkaTopics,
-                 zone: str = DEFAULT_ZONE, run_key: str | None = None):
+                 zone: str = DEFAULT_ZONE, run_key: str | None = None,
+                 forgotten: DataFrame | None = None):
         self.spark = spark
         self.scrape_runs = scrape_runs
         self.fetches = fetches
-        self.items = items
+        self.items = items if forgotten is None else posts.without_authors(items, forgotten, "author.id")
         self.geo_hits = geo_hits
         self.states = states
         self.paths = paths

@@ -51,29 +51,56 @@ def sentiment_terms(spark: SparkSession, folder: str) -> DataFrame:
     return counts.join(totals, "name").select("name", "word", "positive", "negative", lift.alias("lift"))
 
 
-def state_supporters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each state's vote, with one voice an author, however much they post.
+def author_posts(t: Tables) -> DataFrame:
+    """Scored posts with a US state and an author, each counted once: state, user_id, created_at, sentiment."""
+    posts = rescored_archive(t, extra=["user_id", "created_at"]).where(
+        "state IS NOT NULL AND sentiment IS NOT NULL AND user_id <> ''")
+    return first_copies(posts, "state", "user_id", "created_at", "sentiment")
+
+
+def author_choices(posts: DataFrame, *period: str) -> DataFrame:
+    """Each subject that an author writes about in a state (and ``period``), and whether they back it.
 
     An author backs the subject that they write about most favourably there:
     the one with the highest balance of positive over negative posts, if it is
     above zero and no other subject's equals it.
     """
-    posts = rescored_archive(Tables(spark, folder), extra=["user_id"]).where(
-        "state IS NOT NULL AND sentiment IS NOT NULL AND user_id <> ''")
-    balances = first_copies(posts, "state", "user_id", "sentiment").groupBy(
-        "state", "user_id", "name").agg(F.sum(2 * F.col("sentiment") - 1).alias("balance"))
+    voter = ["state", "user_id", *period]
+    balances = posts.groupBy(*voter, "name").agg(F.sum(2 * F.col("sentiment") - 1).alias("balance"))
     # One row per subject in each of these windows.
-    author = Window.partitionBy("state", "user_id")
+    author = Window.partitionBy(*voter)
     judged = balances.withColumns({
         "best": F.max("balance").over(author),
         "equal": F.count("*").over(author.orderBy("balance").rangeBetween(0, 0))})
     backs = (F.col("balance") > 0) & (F.col("balance") == F.col("best")) & (F.col("equal") == 1)
-    votes = judged.groupBy("state", "name").agg(
-        F.count("*").alias("authors"), F.count_if(backs).alias("backers"))
+    return judged.select(*voter, "name", backs.alias("backs"))
+
+
+def state_supporters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's vote, with one voice an author, however much they post."""
+    votes = author_choices(author_posts(Tables(spark, folder))).groupBy("state", "name").agg(
+        F.count("*").alias("authors"), F.count_if("backs").alias("backers"))
     all_backers = F.sum("backers").over(Window.partitionBy("state"))
     return votes.withColumn("vote_share", F.col("backers") / F.nullif(all_backers, F.lit(0)))
 
 
+def supporter_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """How each state's authors move between subjects from one month to the next.
+
+    Authors who post from a state in two months running count once, from the
+    subject backed before to the one backed now; null stands for nobody.
+    """
+    posts = author_posts(Tables(spark, folder)).where("created_at IS NOT NULL").withColumn(
+        "month", F.to_date(F.date_trunc("month", "created_at")))
+    monthly = author_choices(posts, "month").groupBy("state", "user_id", "month").agg(
+        F.max(F.when(F.col("backs"), F.col("name"))).alias("to_name"))
+    before = Window.partitionBy("state", "user_id").orderBy("month")
+    return (monthly.withColumn("last", F.lag(F.struct("month", "to_name")).over(before))
+            .where(F.add_months("last.month", 1) == F.col("month"))
+            .groupBy("state", "month", F.col("last.to_name").alias("from_name"), "to_name")
+            .agg(F.count("*").alias("authors")))
+
+
 def sentiment_shifts(spark: SparkSession, folder: str) -> DataFrame:
     """Change of each state's positive share of a subject from one week to the next.
 
@@ -124,6 +151,22 @@ votes AS (SELECT b.state, b.name, count(*) AS authors, count_if(coalesce(c.choic
 SELECT state, name, authors, CAST(backers AS BIGINT) AS backers,
        backers / nullif(sum(backers) OVER (PARTITION BY state), 0) AS vote_share FROM votes"""
 
+SUPPORTER_MOVES_SQL = ARCHIVE_RESCORED_SQL + f""",
+posts AS (SELECT r.id, r.name, r.state, r.sentiment, r.created_at, a.user_id
+          FROM rescored r JOIN (SELECT id, user_id FROM tweet_archive) a USING (id)
+          WHERE r.state IS NOT NULL AND r.sentiment IS NOT NULL AND a.user_id <> '' QUALIFY {_COPIES} = 1),
+balances AS (SELECT state, user_id, CAST(date_trunc('month', created_at) AS DATE) AS month, name,
+                    count_if(sentiment = 1) - count_if(sentiment = 0) AS balance
+             FROM posts WHERE created_at IS NOT NULL GROUP BY ALL),
+tops AS (SELECT state, user_id, month, max(balance) AS top FROM balances GROUP BY ALL),
+choices AS (SELECT t.state, t.user_id, t.month,
+                   CASE WHEN top > 0 AND count(*) = 1 THEN min(name) END AS choice
+            FROM tops t JOIN balances b ON b.state = t.state AND b.user_id = t.user_id AND b.month = t.month
+                                           AND b.balance = t.top GROUP BY t.state, t.user_id, t.month, top)
+SELECT b.state, b.month, a.choice AS from_name, b.choice AS to_name, count(*) AS authors
+FROM choices b JOIN choices a ON a.state = b.state AND a.user_id = b.user_id AND a.month + INTERVAL 1 MONTH = b.month
+GROUP BY ALL"""
+
 SENTIMENT_SHIFTS_SQL = f"""
 WITH daily AS ({DAILY_STATE_SENTIMENT_SQL}),
 weekly AS (SELECT name, state, CAST(date_trunc('week', day) AS DATE) AS week,

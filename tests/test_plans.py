@@ -38,15 +38,10 @@ def test_flagship_reads_each_large_table_once(spark, sf001):
     assert "SortMergeJoin" not in p
 
 
-def test_a_location_of_most_posts_is_split_over_tasks(spark):
+def test_a_location_of_most_posts_is_split_over_tasks(spark, small_splits):
     from pyspark.sql import functions as F
 
     from statemood.operators import geo
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
-    before = {k: spark.conf.get(k, None) for k in settings}
     # Posts and places made up for this test; half of the posts come from one place.
     place = F.when(F.col("id") % 2 == 0, "Ohio").otherwise(F.concat(F.lit("p"), F.col("id") % 500))
     posts = spark.range(0, 40_000, 1, 8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"),
@@ -55,12 +50,6 @@ def test_a_location_of_most_posts_is_split_over_tasks(spark):
         F.when(F.col("id") == 0, "Ohio").otherwise(F.concat(F.lit("p"), "id")).alias("query"),
         F.lit(0).alias("hit_rank"), F.lit("Ohio, United States").alias("display_name"),
         F.lit("1").alias("lat"), F.lit("2").alias("lon"))
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        located = geo.geocode(posts, geo.top_geocode_hits(hits))
-        assert len(located.collect()) == 40_000
-        assert "skew=true" in located._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    located = geo.geocode(posts, geo.top_geocode_hits(hits))
+    assert len(located.collect()) == 40_000
+    assert "skew=true" in plan(located)

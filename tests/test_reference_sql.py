@@ -2,7 +2,7 @@
 
 import pytest
 
-from statemood.plans import batch, datasets, geography, opinion, quality, scoring, text
+from statemood.plans import batch, datasets, geography, opinion, quality, scoring, text, upkeep
 from sqlcheck import diff
 
 CASES = [
@@ -52,6 +52,8 @@ CASES = [
     (opinion.sentiment_terms, opinion.SENTIMENT_TERMS_SQL),
     (opinion.state_supporters, opinion.STATE_SUPPORTERS_SQL),
     (opinion.sentiment_shifts, opinion.SENTIMENT_SHIFTS_SQL),
+    (opinion.supporter_moves, opinion.SUPPORTER_MOVES_SQL),
+    (upkeep.regeocode_archive, upkeep.PLACED_AGAIN_SQL),
 ]
 
 
