@@ -13,6 +13,7 @@ from xxhash import xxh3_64_intdigest
 from statemood.catalog import table_path
 from statemood.llm.simhash import fingerprint, near_duplicates
 from statemood.llm.texts import kept, pieces, shielded, utf8
+from statemood.operators.joins import lookup
 
 MIN_WORDS = 20
 MAX_REPEATED_SHARE = 0.30
@@ -160,15 +161,15 @@ def judge_documents(docs: DataFrame, host: str = "source",
                      "line_no", F.col("line.line_words").alias("words"))
              .where("words > 0"))
     # Only lines that enough different texts hold can be boilerplate.
-    shared = (lines.select("line_key", "text_hash").distinct()
-              .groupBy("line_key").count().where(F.col("count") > max_documents)
-              .select("line_key"))
+    shared = lookup(lines.select("line_key", "text_hash").distinct()
+                    .groupBy("line_key").count().where(F.col("count") > max_documents)
+                    .select("line_key"), "shared-line-keys")
     held = kept(lines.join(shared, "line_key"), "shared-lines")
-    common = (held.select("line_key", "text_hash").distinct()
-              .join(text_origins(docs, measured, held), "text_hash")
-              .select("line_key", "origin").distinct()
-              .groupBy("line_key").count().where(F.col("count") > max_documents)
-              .select("line_key"))
+    common = lookup(held.select("line_key", "text_hash").distinct()
+                    .join(text_origins(docs, measured, held), "text_hash")
+                    .select("line_key", "origin").distinct()
+                    .groupBy("line_key").count().where(F.col("count") > max_documents)
+                    .select("line_key"), "boilerplate-keys")
     # distinct: repeated rows must not count a line twice
     marked = (held.join(common, "line_key")
               .select("doc_id", "text_hash", "line_no", "words").distinct()

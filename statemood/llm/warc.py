@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from statemood.catalog import table_path
 from statemood.config import new_run_dir
 from statemood.llm.texts import kept
+from statemood.operators.joins import fresh_key
 
 CRLF = "\r\n"
 # A file is read as a whole by one task.
@@ -40,6 +41,15 @@ def _record(kind: str, record_id: Column, fields: list[tuple[str, Column | str]]
     return F.concat(F.lit("WARC/1.1" + CRLF), *head, F.lit(CRLF), block)
 
 
+def with_first_page(rows: DataFrame) -> DataFrame:
+    """Rows of page_id and digest with ``first_id``, the largest page_id that has the digest.
+
+    A payload that most pages share, such as an empty one, is split over tasks.
+    """
+    first = rows.groupBy("digest").agg(F.max("page_id").alias("first_id"))
+    return rows.join(first.withColumn("digest", fresh_key("digest")), "digest")
+
+
 def write_captures(pages: DataFrame, path: str, date: str, min_revisit_bytes: int = 0) -> None:
     """Write each row of page_id, url and html as one capture to gzipped WARC files.
 
@@ -52,8 +62,7 @@ def write_captures(pages: DataFrame, path: str, date: str, min_revisit_bytes: in
     digest = base32_sha1(F.col("html").cast("binary"))
     rows = pages.select(F.col("page_id").cast("long"), "url",
                         F.coalesce(F.col("html"), F.lit("")).alias("html")).withColumn("digest", digest)
-    first = rows.groupBy("digest").agg(F.max("page_id").alias("first_id"))
-    rows = rows.join(first, "digest")
+    rows = with_first_page(rows)
 
     def name(kind: str, page: Column) -> Column:
         return F.concat(F.lit(f"<urn:capture:{kind}:"), F.coalesce(page.cast("string"), F.lit("")),
@@ -151,8 +160,10 @@ def assemble_captures(records: DataFrame) -> DataFrame:
               .agg(F.min(F.when(F.col("type") == "request", part)).alias("request"),
                    F.sort_array(F.collect_list(F.when(F.col("type") == "metadata", part))).alias("metadata")))
     answers = records.where("type IN ('response', 'revisit')")
-    payloads = (answers.where("type = 'response'").groupBy(F.col("record_id").alias("full_id"))
-                .agg(F.max("payload_bytes").alias("full_bytes"), F.max("payload_digest").alias("full_digest")))
+    # Most captures may revisit the same response.
+    payloads = (answers.where("type = 'response'").groupBy("record_id")
+                .agg(F.max("payload_bytes").alias("full_bytes"), F.max("payload_digest").alias("full_digest"))
+                .select(fresh_key("record_id").alias("full_id"), "full_bytes", "full_digest"))
     return (answers.join(beside, F.col("record_id") == F.col("capture_id"), "left")
             .join(payloads, F.coalesce("refers_to", "record_id") == F.col("full_id"), "left")
             .select("record_id", "type", "target_uri", "refers_to",

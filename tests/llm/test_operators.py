@@ -229,6 +229,17 @@ def test_captures_come_back_whole(spark):
         assert r.request.head.startswith("GET /")
 
 
+def test_a_payload_of_most_pages_is_split_over_tasks(spark, small_splits):
+    # Pages made up for this test; half of them have the same payload.
+    digest = F.when(F.col("id") % 2 == 0, "same").otherwise(F.concat(F.lit("p"), F.col("id") % 500))
+    pages = spark.range(0, 40_000, 1, 8).select(F.col("id").alias("page_id"), digest.alias("digest"),
+                                                F.sha2(F.col("id").cast("string"), 256).alias("html"))
+    named = warc.with_first_page(pages)
+    assert {r.first_id for r in named.where("digest = 'same'").collect()} == {39_998}
+    assert len(named.collect()) == 40_000
+    assert "skew=true" in named._jdf.queryExecution().executedPlan().toString()
+
+
 def test_url_rules():
     trie = url_rules.UrlTrie([*url_rules.EXAMPLE_RULES, ("allow", "x.org", "/a"), ("block", "x.org", "/a")])
     cases = {("m.example.net", "/en/1"): "example.net/en/", ("m.example.net", "/de/"): "net/", ("example.net", "/en"): "net/",
