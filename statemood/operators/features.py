@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statemood.config import new_run_dir
-from statemood.operators.textprep import term_positions
+from statemood.operators.textprep import by_post, term_positions
 
 # A vocabulary of more terms (some 100 MB in memory) is joined by shuffle.
 MAX_BROADCAST_TERMS = 1_000_000
@@ -55,14 +55,14 @@ def measured_vocabulary(vocabulary: DataFrame) -> tuple[DataFrame, bool]:
 
 def _counted_terms(df: DataFrame, keys: list[str], text_col: str, vocabulary: DataFrame,
                    lexicon: DataFrame, exceptions: DataFrame, keep_empty: bool,
-                   lemma_map: DataFrame | None = None) -> DataFrame:
+                   lemma_map: DataFrame | None = None, parts: int | None = None) -> DataFrame:
     """Per (post, term): tf and idf, after one repartition on the post key.
 
     Post rows are repartitioned by key before their tokens are exploded: they
     are more compact than token rows, and when the input is already
     partitioned by the key Spark drops the repartition as redundant.
     """
-    terms = term_positions(df.repartition(*keys), keys, text_col, lexicon, exceptions,
+    terms = term_positions(by_post(df, keys, parts), keys, text_col, lexicon, exceptions,
                            lemma_map)
     vocab, small = measured_vocabulary(vocabulary)
     vocab = F.broadcast(vocab) if small else vocab
@@ -73,16 +73,16 @@ def _counted_terms(df: DataFrame, keys: list[str], text_col: str, vocabulary: Da
         joined = terms.join(vocab, "term", "inner")
     if not small:
         # Joined by term: deal posts out again, so that a hot term's rows can be split.
-        joined = joined.repartition(*keys)
+        joined = by_post(joined, keys, parts)
     return (joined.groupBy(*keys, "term")
             .agg(F.count("term").alias("tf"), F.max("idf").alias("idf"),
                  F.max("has_text").alias("has_text")))
 
 
 def term_weights(df: DataFrame, keys: list[str], text_col: str, vocabulary: DataFrame,
-                 lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
+                 lexicon: DataFrame, exceptions: DataFrame, parts: int | None = None) -> DataFrame:
     """Long-form L2-normalised TF-IDF: keys, term, weight (> 0 only)."""
-    counted = _counted_terms(df, keys, text_col, vocabulary, lexicon, exceptions, False)
+    counted = _counted_terms(df, keys, text_col, vocabulary, lexicon, exceptions, False, parts=parts)
     raw = F.col("tf") * F.col("idf")
     norm = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys)))
     return (counted.select(*keys, "term", (raw / norm).alias("weight"))
@@ -120,14 +120,15 @@ FIXED_TEST_ENSEMBLE = StumpEnsemble((
 def ensemble_scores(df: DataFrame, keys: list[str], text_col: str, vocabulary: DataFrame,
                     lexicon: DataFrame, exceptions: DataFrame,
                     ensemble: StumpEnsemble = FIXED_TEST_ENSEMBLE,
-                    lemma_map: DataFrame | None = None) -> DataFrame:
+                    lemma_map: DataFrame | None = None, parts: int | None = None) -> DataFrame:
     """Margin and 0/1 sentiment per post: keys, has_text, margin, sentiment.
 
     Every post of ``df`` gets a row; one without a known term scores the sum of
     the stumps' below-threshold values. ``keys`` must identify a post.
+    ``parts`` (see ``post_parts``) bounds what a task holds in memory.
     """
     counted = _counted_terms(df, keys, text_col, vocabulary, lexicon, exceptions, True,
-                             lemma_map)
+                             lemma_map, parts)
     raw = F.col("tf") * F.col("idf")
     aggs = [F.max("has_text").alias("has_text"),
             F.sum(F.when(F.col("term").isNotNull(), raw * raw)).alias("_sumsq")]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statemood.functions.timeparse import DEFAULT_ZONE, to_local_time
 from statemood.operators.joins import lookup, measured
+from statemood.operators.textprep import by_post
 
 # Raw field -> archive column. user_name holds the handle and
 # user_screen_name the display name, as in the archive this feeds.
@@ -29,17 +30,18 @@ def has_post_id(id_col: str = "id") -> Column:
     return F.col(id_col).isNotNull() & (F.col(id_col) != "")
 
 
-def distinct_items(items: DataFrame, columns: list | None = None) -> DataFrame:
+def distinct_items(items: DataFrame, columns: list | None = None, parts: int | None = None) -> DataFrame:
     """One row per (dataset_id, pos), keeping ``columns`` (default: all).
 
     Rows that share (dataset_id, pos) are identical copies (a dataset landed
     twice), so a hash-based ``distinct`` over just the needed columns removes
     them, and the scan reads only those columns. Rows are hash-partitioned by
-    (dataset_id, pos) first, so later per-item aggregations reuse the layout.
+    (dataset_id, pos) first, into ``parts`` parts if given, so later per-item
+    aggregations reuse the layout.
     """
     rest = columns if columns is not None else [
         c for c in items.columns if c not in ("dataset_id", "pos")]
-    return items.select("dataset_id", "pos", *rest).repartition("dataset_id", "pos").distinct()
+    return by_post(items.select("dataset_id", "pos", *rest), ["dataset_id", "pos"], parts).distinct()
 
 
 def flatten_posts(items: DataFrame) -> DataFrame:

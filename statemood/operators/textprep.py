@@ -18,6 +18,26 @@ from statemood.operators.lemmas import lexicon_lemma_map
 
 TOKEN_INDEX = "token_index"
 
+# A task that regroups tokens by post holds some 10 kB a post in memory.
+POSTS_PER_PART = 10_000
+
+
+def post_parts(table: DataFrame) -> int:
+    """How many parts to deal the posts of a stored ``table`` into before their texts become tokens.
+
+    Adaptive execution sizes parts by the texts alone, which are far smaller
+    than their tokens. With a number of parts that follows the number of posts
+    a task's tokens fit in memory, however large the table is.
+    """
+    rows = table.count()
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return max(1, -(-rows // POSTS_PER_PART), min(cores, rows // 1000))
+
+
+def by_post(df: DataFrame, keys: list[str], parts: int | None = None) -> DataFrame:
+    """Posts dealt out by ``keys``, into ``parts`` parts if given."""
+    return df.repartition(parts, *keys) if parts else df.repartition(*keys)
+
 
 def token_positions(df: DataFrame, keys: list[str], text_col: str) -> DataFrame:
     """One row per token occurrence: keys, has_text, token_index, token.

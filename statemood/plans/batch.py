@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statemood.catalog import Tables
 from statemood.functions import messages as msg
 from statemood.operators import geo
+from statemood.operators.textprep import post_parts
 from statemood.plans.backfill import backfill_messages
 from statemood.plans import sql_fragments as sq
 from statemood.plans.ingest import new_archive_rows
@@ -30,7 +31,7 @@ def state_sentiment_batch(spark: SparkSession, folder: str) -> DataFrame:
     rows = ingest_rows(t).select("name", "tweet_id", "tweet", "country", "state_1", "state_2")
     located = geo.resolved_us_posts(rows, t.us_states).where(F.col("tweet").isNotNull())
     scored = scorer_for(t).score(located, ["name", "tweet_id"], "tweet",
-                                 carry=["state", "state_code"])
+                                 carry=["state", "state_code"], parts=post_parts(t.tweet_items))
     return scored.select("name", "tweet_id", "state", "state_code", "sentiment")
 
 
@@ -44,7 +45,7 @@ def csv_to_scores(spark: SparkSession, folder: str) -> DataFrame:
     messages = with_row_key(backfill_messages(history_rows(t), t.us_states)
                             .where(F.col("tweet").isNotNull()))
     scored = scorer_for(t).score(messages, [ROW_KEY], "tweet",
-                                 carry=["topic", "state", "state_code"])
+                                 carry=["topic", "state", "state_code"], parts=post_parts(t.history_csv))
     return scored.select("state", "state_code", "sentiment",
                          msg.topic_subject("topic").alias("name"))
 

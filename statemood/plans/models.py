@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from statemood.catalog import Tables
 from statemood.config import new_run_dir
 from statemood.operators import model as m
+from statemood.operators.textprep import post_parts
 
 FOLDS = 5
 
@@ -122,7 +123,8 @@ def model_drift_by_week(spark: SparkSession, folder: str) -> DataFrame:
     archive = t.tweet_archive.where(F.col("tweet").isNotNull() & F.col("created_at").isNotNull())
     posts = archive.select("id", "name", "tweet",
                            F.to_date(F.date_trunc("week", "created_at")).alias("week"))
-    fixed = scorer_for(t).score(posts, ["id"], "tweet", carry=["name", "week"])
+    fixed = scorer_for(t).score(posts, ["id"], "tweet", carry=["name", "week"],
+                                parts=post_parts(t.tweet_archive))
     fitted = ModelScorer(model, t.noun_lexicon, t.noun_exceptions).score(posts, ["id"], "tweet")
     both = fixed.join(fitted.select("id", F.col("sentiment").alias("model_sentiment")), "id")
     return both.groupBy("name", "week").agg(

@@ -8,7 +8,7 @@ from statemood.catalog import Tables
 from statemood.functions import text as tx
 from statemood.operators.lemmas import lemma_table
 from statemood.operators.posts import distinct_items
-from statemood.operators.textprep import normalize_texts, token_positions
+from statemood.operators.textprep import normalize_texts, post_parts, token_positions
 from statemood.plans import sql_fragments as sq
 
 
@@ -69,7 +69,7 @@ def lemmatize(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw post's text cleaned, tokenised, lemmatised and rejoined."""
     t = Tables(spark, folder)
-    items = distinct_items(t.tweet_items, ["text"])
+    items = distinct_items(t.tweet_items, ["text"], post_parts(t.tweet_items))
     return normalize_texts(items, ["dataset_id", "pos"], "text",
                            t.noun_lexicon, t.noun_exceptions)
 

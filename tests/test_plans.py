@@ -53,3 +53,20 @@ def test_a_location_of_most_posts_is_split_over_tasks(spark, small_splits):
     located = geo.geocode(posts, geo.top_geocode_hits(hits))
     assert len(located.collect()) == 40_000
     assert "skew=true" in plan(located)
+
+
+def test_posts_are_scored_in_parts_that_do_not_grow_with_the_table(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    # Short posts made up for this test, many more than a task should regroup at once.
+    posts = spark.range(0, 200_000, 1, 4)
+    posts.select(F.lit("d1").alias("dataset_id"), F.col("id").cast("int").alias("pos"),
+                 F.lit("very").alias("text")).write.parquet(f"{tmp_path}/tweet_items.parquet")
+    posts.select("id", F.lit("alpha").alias("name"), F.col("id").cast("string").alias("tweet_id"),
+                 F.lit("very").alias("tweet"), *[F.lit("Ohio").alias(c) for c in ("country", "state_1", "state_2")]
+                 ).write.parquet(f"{tmp_path}/tweet_archive.parquet")
+    for table in ("us_states", "labelled_posts", "noun_lexicon", "noun_exceptions"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sf001}/{table}.parquet")
+    for job in (scoring.score_sentiment, scoring.predict_sentiment):
+        sizes = job(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().agg(
+            F.sum("count"), F.max("count")).first()
+        assert sizes[0] == 200_000 and sizes[1] < 12_000, job.__name__
