@@ -66,7 +66,7 @@ def test_posts_are_scored_in_parts_that_do_not_grow_with_the_table(spark, sf001,
                  ).write.parquet(f"{tmp_path}/tweet_archive.parquet")
     for table in ("us_states", "labelled_posts", "noun_lexicon", "noun_exceptions"):
         (tmp_path / f"{table}.parquet").symlink_to(f"{sf001}/{table}.parquet")
-    for job in (scoring.score_sentiment, scoring.predict_sentiment):
+    for job in (scoring.score_sentiment, scoring.predict_sentiment, scoring.rescore_archive):
         sizes = job(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().agg(
             F.sum("count"), F.max("count")).first()
         assert sizes[0] == 200_000 and sizes[1] < 12_000, job.__name__
