@@ -103,7 +103,8 @@ def unarchived_posts(items: DataFrame, datasets: DataFrame, archive: DataFrame)
 
     Posts are chosen by their keys alone. With the keys of a usual run, which
     are few beside the archive, neither the archive nor any post's text that
-    is not new is shuffled: both tables are filtered where they are read.
+    is not new is shuffled: both tables are filtered where they are read. With
+    more keys, the texts of ``datasets`` alone are shuffled, and once.
     """
     firsts, small = measured(first_seen_keys(items, datasets), "first-seen")
     if small:
@@ -112,9 +113,10 @@ def unarchived_posts(items: DataFrame, datasets: DataFrame, archive: DataFrame)
         fresh = F.broadcast(not_archived(firsts, known))
     else:
         fresh = not_archived(firsts, archive)
+        items = items.join(lookup(datasets.select("dataset_id"), "run-datasets"), "dataset_id", "left_semi")
     rows = items.select("dataset_id", "pos", *flat_columns()).drop("tweet_id").join(fresh, ["dataset_id", "pos"])
-    # A dataset that landed twice has each post twice.
-    return rows.dropDuplicates(["name", "tweet_id"])
+    # A dataset that landed twice has each post twice; with the join's keys, copies are found where it left them.
+    return rows.dropDuplicates(["dataset_id", "pos", "name", "tweet_id"])
 
 
 def not_archived(posts: DataFrame, archive: DataFrame) -> DataFrame:

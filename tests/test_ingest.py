@@ -274,3 +274,19 @@ def test_new_posts_are_the_same_without_broadcasts(spark, sf001, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     assert sorted(map(repr, ingest_rows(t).collect())) == small
     assert "strategy=broadcast" not in ingest_rows(t)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_texts_of_a_large_run_are_shuffled_once(spark, small_splits, monkeypatch):
+    from statemood.operators import joins, posts
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+    # d1 landed twice; t1 comes again at its end, t3 is archived, d2 is not part of the run.
+    rows = [item("d1", i, f"t{i}", i) for i in range(5)] * 2 + [item("d1", 5, "t1", 9), item("d2", 0, "t8", 1)]
+    items = spark.createDataFrame(rows, ITEM_SCHEMA)
+    datasets = spark.createDataFrame([("d1", "alpha", at(1))], "dataset_id string, name string, first_ok_at timestamp")
+    archive = spark.createDataFrame([("alpha", "t3"), ("beta", "t0")], "name string, tweet_id string")
+    new = posts.unarchived_posts(items, datasets, archive)
+    assert sorted((r["name"], r["tweet_id"], r["likes"]) for r in new.collect()) == [
+        ("alpha", "t0", 0), ("alpha", "t1", 1), ("alpha", "t2", 2), ("alpha", "t4", 4)]
+    final = new._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    # The two key tables of the archive's anti join; the posts themselves stay where the join by place put them.
+    assert final.count("hashpartitioning(name") == 2
