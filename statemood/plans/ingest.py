@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from statemood.functions import messages as msg
 from statemood.functions.timeparse import DEFAULT_ZONE, to_local_time
 from statemood.operators import geo, posts, registry
+from statemood.operators.joins import lookup, measured
 from statemood.sources import tables
 from statemood.sources.storage import is_complete, path_exists, subfolders, write_marker
 from statemood.sources.topics import FolderTopics, KafkaTopics
@@ -172,10 +173,18 @@ class IngestJob:
         return self.spark.read.parquet(out)
 
     def append_archive(self) -> None:
-        """Append the staged rows that the archive does not hold yet."""
-        staged = self.staged_rows()
-        missing = staged.join(self.archive().select("name", "tweet_id"),
-                              ["name", "tweet_id"], "left_anti")
+        """Append the staged rows that the archive does not hold yet.
+
+        A first attempt finds none of them archived, a later one mostly all, so
+        the shorter list of keys picks the rows and their texts stay in place.
+        """
+        staged, key = self.staged_rows(), ["name", "tweet_id"]
+        held, few = measured(self.archive().select(*key).join(staged.select(*key), key, "left_semi"), "archived")
+        if few:
+            missing = staged.join(F.broadcast(held), key, "left_anti")
+        else:
+            left = lookup(staged.select(*key).join(held, key, "left_anti"), "unarchived")
+            missing = staged.join(left, key, "left_semi")
         tables.append_archive(self.paths.archive, missing)
 
     def publish(self) -> None:

@@ -290,3 +290,28 @@ def test_texts_of_a_large_run_are_shuffled_once(spark, small_splits, monkeypatch
     final = new._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     # The two key tables of the archive's anti join; the posts themselves stay where the join by place put them.
     assert final.count("hashpartitioning(name") == 2
+
+
+@pytest.mark.parametrize("limit", [1, 1_000_000])
+def test_staged_texts_stay_in_place_when_a_run_is_resumed(spark, small_splits, monkeypatch, limit):
+    from statemood.operators import joins
+    from statemood.sources import tables
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    w = World(spark)
+    w.polls += [poll(1, "alpha", 1, "d1")]
+    w.fetches += [("d1", at(1, 1), 200)]
+    w.items += [item("d1", i, f"t{i}", i) for i in range(4)]
+    job = w.job()
+    staged = job.stage()
+    # The first attempt stopped when all rows but one were archived.
+    tables.append_archive(w.paths.archive, staged.where("tweet_id != 't2'"))
+    plans, append = [], tables.append_archive
+
+    def appended(path, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(path, rows)
+
+    monkeypatch.setattr(tables, "append_archive", appended)
+    job.append_archive()
+    assert w.archive_rows() == [("alpha", f"t{i}", i) for i in range(4)]
+    assert "hashpartitioning" not in plans[0]
