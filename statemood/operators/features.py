@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statemood.config import new_run_dir
-from statemood.operators.textprep import by_post, term_positions
+from statemood.operators.textprep import by_post, post_parts, term_positions
 
 # A vocabulary of more terms (some 100 MB in memory) is joined by shuffle.
 MAX_BROADCAST_TERMS = 1_000_000
@@ -29,11 +29,14 @@ def fit_vocabulary(docs: DataFrame, key: str, text_col: str, lexicon: DataFrame,
     """Vocabulary of the documents: term, df (documents containing it), idf.
 
     Documents are the rows with non-null text, each counted on its own even
-    when texts repeat; documents without terms still count in N.
+    when texts repeat; documents without terms still count in N. They are dealt
+    into parts before they become terms, so that each document's distinct terms
+    are found within one part, whose size does not grow with the documents.
     """
     present = docs.where(F.col(text_col).isNotNull())
     n_docs = present.select(F.count(F.lit(1)).cast("double")).scalar()
-    terms = term_positions(present, [key], text_col, lexicon, exceptions, lemma_map).where(
+    dealt = by_post(present.select(key, text_col), [key], post_parts(docs))
+    terms = term_positions(dealt, [key], text_col, lexicon, exceptions, lemma_map).where(
         F.col("term").isNotNull())
     doc_freq = terms.select(key, "term").distinct().groupBy("term").agg(
         F.count(F.lit(1)).alias("df"))

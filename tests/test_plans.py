@@ -1,5 +1,7 @@
 """Physical-plan properties the jobs are written for."""
 
+import re
+
 from statemood.plans import geography, scoring
 
 
@@ -70,3 +72,18 @@ def test_posts_are_scored_in_parts_that_do_not_grow_with_the_table(spark, sf001,
         sizes = job(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().agg(
             F.sum("count"), F.max("count")).first()
         assert sizes[0] == 200_000 and sizes[1] < 12_000, job.__name__
+
+
+def test_a_vocabulary_is_fitted_in_parts_that_do_not_grow_with_the_labelled_posts(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from statemood.catalog import Tables
+    from statemood.operators.features import fit_vocabulary
+    # Short posts made up for this test, many more than a task should find the distinct terms of at once.
+    posts = spark.range(0, 200_000, 1, 4).select(F.col("id").alias("post_id"), F.lit("very very").alias("tweet"))
+    t = Tables(spark, sf001)
+    vocabulary = fit_vocabulary(posts, "post_id", "tweet", t.noun_lexicon, t.noun_exceptions)
+    p = plan(vocabulary)
+    assert p.count("hashpartitioning(post_id") == 1
+    assert re.search(r"hashpartitioning\(post_id#\d+L?, 20\), REPARTITION_BY_NUM", p)
+    assert [(r.term, r.df, r.idf) for r in vocabulary.collect()] == [("very", 200_000, 1.0)]
